@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkgraph.functions.tokenize import tokens as token_array
-from inkgraph.operators.tokens import bigrams, tokenize
+from inkgraph.operators.tokens import adjacent_pairs, bigrams, tokenize
 
 # Label of the extra row that carries the number of lines. It contains a
 # space, so no whitespace token can equal it.
@@ -83,12 +83,8 @@ def next_word_probability(lines: DataFrame, mode: str = "whitespace") -> DataFra
     joined back, so adaptive execution can broadcast it when it is small and
     split a frequent word's partition when it is not.
     """
-    keep = lines.select("line").withColumn("_t", token_array("line", mode))
-    pairs = keep.select("_t", F.posexplode("_t").alias("pos", "word"))
-    nxt = F.get(F.col("_t"), F.col("pos") + 1)
     counts = (
-        pairs.where(nxt.isNotNull())
-        .select("word", nxt.alias("next_word"))
+        adjacent_pairs(lines.select("line"), mode)
         .groupBy("word", "next_word")
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -6,7 +6,7 @@ tokenised once into an array column and exploded in the same stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkgraph.functions.tokenize import tokens as token_array
@@ -41,6 +41,28 @@ def filter_min_tokens(lines: DataFrame, mode: str = "whitespace", min_tokens: in
     return counted.where(F.col("n_tokens") >= min_tokens)
 
 
+def _shifted_pairs(t: Column, d: int) -> Column:
+    """Array of ``(pos, neighbor_pos, word, neighbor)`` for every ``i`` with ``i+d`` on the line.
+
+    Built from two slices of the token array, so each line costs time linear
+    in its length and no exploded row carries the whole array.
+    """
+    n = F.size(t)
+    length = n - abs(d)
+    first = 0 if d > 0 else -d
+    centres = F.slice(t, first + 1, length)
+    others = F.slice(t, first + d + 1, length)
+    positions = F.sequence(F.lit(first), F.lit(first) + length - 1)
+    zipped = F.arrays_zip(
+        positions.alias("pos"),
+        F.sequence(F.lit(first + d), F.lit(first + d) + length - 1).alias("neighbor_pos"),
+        centres.alias("word"),
+        others.alias("neighbor"),
+    )
+    empty = F.array().cast("array<struct<pos:int,neighbor_pos:int,word:string,neighbor:string>>")
+    return F.when(length > 0, zipped).otherwise(empty)
+
+
 def bigrams(lines: DataFrame, mode: str = "whitespace") -> DataFrame:
     """Adjacent token pairs of each line joined by a space: ``pos`` and ``bigram``.
 
@@ -48,33 +70,30 @@ def bigrams(lines: DataFrame, mode: str = "whitespace") -> DataFrame:
     """
     keep = _passthrough(lines)
     toks = lines.select(*keep, token_array("line", mode).alias("_t"))
-    exploded = toks.select(*keep, "_t", F.posexplode("_t").alias("pos", "_w"))
-    nxt = F.get(F.col("_t"), F.col("pos") + 1)
-    return exploded.where(nxt.isNotNull()).select(
-        *keep, "pos", F.concat_ws(" ", F.col("_w"), nxt).alias("bigram")
-    )
+    pairs = toks.select(*keep, F.inline(_shifted_pairs(F.col("_t"), 1)))
+    return pairs.select(*keep, "pos", F.concat_ws(" ", "word", "neighbor").alias("bigram"))
+
+
+def adjacent_pairs(lines: DataFrame, mode: str = "whitespace") -> DataFrame:
+    """Adjacent token pairs as ``(word, next_word)`` rows."""
+    toks = lines.select(token_array("line", mode).alias("_t"))
+    pairs = toks.select(F.inline(_shifted_pairs(F.col("_t"), 1)))
+    return pairs.select("word", F.col("neighbor").alias("next_word"))
 
 
 def neighbor_pairs(lines: DataFrame, neighbors: int = 2, mode: str = "word_chars") -> DataFrame:
     """Each non-empty token paired with every token within ``neighbors`` positions.
 
     Rows carry ``pos``, ``neighbor_pos``, ``word`` and ``neighbor``; the
-    neighbour may be empty or equal to the word. Offsets come from a literal
-    array, so the expansion stays a generator inside the scan's stage.
+    neighbour may be empty or equal to the word. Every offset contributes
+    one sliced array per line, and one generator turns them into rows.
     """
     keep = _passthrough(lines)
     toks = lines.select(*keep, token_array("line", mode).alias("_t"))
-    centres = toks.select(*keep, "_t", F.posexplode("_t").alias("pos", "word")).where(F.col("word") != "")
-    offsets = F.array(*[F.lit(d) for d in range(-neighbors, neighbors + 1) if d != 0])
-    spread = centres.select(*keep, "_t", "pos", "word", F.explode(offsets).alias("_d"))
-    j = F.col("pos") + F.col("_d")
-    return spread.where((j >= 0) & (j < F.size("_t"))).select(
-        *keep,
-        "pos",
-        j.cast("int").alias("neighbor_pos"),
-        "word",
-        F.get(F.col("_t"), j).alias("neighbor"),
-    )
+    offsets = [d for d in range(-neighbors, neighbors + 1) if d != 0]
+    all_pairs = F.concat(*[_shifted_pairs(F.col("_t"), d) for d in offsets])
+    pairs = toks.select(*keep, F.inline(all_pairs))
+    return pairs.where(F.col("word") != "").select(*keep, "pos", "neighbor_pos", "word", "neighbor")
 
 
 def neighbor_slots(lines: DataFrame, neighbors: int = 2, mode: str = "word_chars") -> DataFrame:

@@ -35,7 +35,7 @@ _ID = r"([0-9]+)"
 _WS = r"[ \t]+"
 _FIELD = r"([^|]*)"
 _TARGET_LIST = r"\A[0-9,]*\z"
-_WEIGHT_LIST = r"\A(-?[0-9]+)?(,(-?[0-9]+)?)*\z"
+_WEIGHT_LIST = r"\A[-0-9,]*\z"
 _DISTANCE = r"\A(-?[0-9]+|Integer\.MAX_VALUE)\z"
 
 
