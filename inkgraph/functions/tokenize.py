@@ -64,9 +64,24 @@ def space_tokens(line: str | Column) -> Column:
 
 
 def word_char_tokens(line: str | Column) -> Column:
-    """Whitespace pieces with every non-word character deleted, kept in place."""
-    pieces = _split_dropping_trailing(_col(line), WORD_CHAR_SEPARATORS, WORD_CHAR_SEPARATORS)
-    return F.transform(pieces, lambda piece: F.regexp_replace(piece, NON_WORD_CHARACTER, ""))
+    """Whitespace pieces with every non-word character deleted, kept in place.
+
+    Works on the whole line instead of element by element: whitespace runs
+    become one U+0001 marker, every character that is neither a word
+    character nor the marker is deleted, and the line is split at each
+    marker. A piece that loses all its characters stays as an empty token
+    between two markers. U+0001 already in the text is not a word character,
+    so it is replaced by one beforehand.
+    """
+    col = _col(line)
+    stripped = F.regexp_replace(col, WORD_CHAR_SEPARATORS + r"\z", "")
+    marked = F.regexp_replace(F.regexp_replace(stripped, "\u0001", "#"), WORD_CHAR_SEPARATORS, "\u0001")
+    cleaned = F.regexp_replace(marked, r"[^A-Za-z0-9_\x01]", "")
+    return (
+        F.when(col == "", F.array(F.lit("")))
+        .when(stripped == "", _empty_array())
+        .otherwise(F.split(cleaned, "\u0001", -1))
+    )
 
 
 def tokens(line: str | Column, mode: str = "whitespace") -> Column:

@@ -14,6 +14,9 @@ CASES = [
     ("Für -- x_1!", ["Für", "--", "x_1!"], ["Für", "--", "x_1!"], ["Fr", "", "x_1"]),
     ("a\r\nb\f", ["a", "b"], ["a\r\nb\f"], ["a", "b"]),
     ("東 word", ["東", "word"], ["東", "word"], ["", "word"]),
+    ("\u0001a b", ["\u0001a", "b"], ["\u0001a", "b"], ["a", "b"]),
+    ("-- x", ["--", "x"], ["--", "x"], ["", "x"]),
+    ("x --", ["x", "--"], ["x", "--"], ["x", ""]),
 ]
 
 
