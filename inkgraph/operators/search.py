@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkgraph.operators.graphs import color_name, color_rank
-from inkgraph.session import cut_lineage
+from inkgraph.session import cut_lineage_partitioned
 
 
 def search_edges(edges: DataFrame, weighted: bool) -> DataFrame:
@@ -45,7 +45,7 @@ def search_edges(edges: DataFrame, weighted: bool) -> DataFrame:
         flat = valid.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
     else:
         flat = valid.select("src", "dst").distinct().withColumn("weight", F.lit(1).cast("long"))
-    return cut_lineage(flat.repartition("src"))
+    return cut_lineage_partitioned(flat.repartition("src").sortWithinPartitions("src"))
 
 
 def expand_frontier(nodes: DataFrame, edges: DataFrame, weighted: bool = True) -> DataFrame:
@@ -120,7 +120,7 @@ def search_rounds(
     weights that is the fixed point). Stopping early once the frontier is
     empty does not change any later state, so the state is repeated then.
     """
-    state = cut_lineage(nodes.select("id", "distance", "color").repartition("id"))
+    state = cut_lineage_partitioned(nodes.select("id", "distance", "color").repartition("id").sortWithinPartitions("id"))
     yield 0, state
     r = 0
     active = not state.where(F.col("color") == "GRAY").isEmpty()
@@ -129,7 +129,7 @@ def search_rounds(
             return
         r += 1
         if active:
-            state = cut_lineage(search_round(state, edges, reopen))
+            state = cut_lineage_partitioned(search_round(state, edges, reopen))
             active = not state.where(F.col("color") == "GRAY").isEmpty()
         yield r, state
 
@@ -195,7 +195,7 @@ def nearest_source(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.when(is_source, F.col("id")).alias("source"),
         is_source.alias("_active"),
     )
-    state = cut_lineage(state.repartition("id"))
+    state = cut_lineage_partitioned(state.repartition("id").sortWithinPartitions("id"))
     while not state.where(F.col("_active")).isEmpty():
         frontier = state.where(F.col("_active")).select(
             F.col("id").alias("src"), F.col("distance").alias("_d"), F.col("source").alias("_s")
@@ -212,7 +212,7 @@ def nearest_source(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             | (F.col("_o.d") < F.col("distance"))
             | ((F.col("_o.d") == F.col("distance")) & (F.col("_o.s") < F.col("source")))
         )
-        state = cut_lineage(
+        state = cut_lineage_partitioned(
             joined.select(
                 "id",
                 F.when(better, F.col("_o.d")).otherwise(F.col("distance")).alias("distance"),

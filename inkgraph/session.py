@@ -53,15 +53,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
-
-    ``checkpoint`` keeps the output partitioning, so a state hash-partitioned
-    by node id stays co-partitioned with the next round's join.
-    """
+    """Materialise ``df`` in the shared checkpoint folder and return it."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def cut_lineage_partitioned(df: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, keeping the hash partitioning and sort order.
+
+    An adaptive plan reports no partitioning until it has run, so the
+    checkpoint would forget it. This one plans ``df`` statically; the
+    checkpointed rows then still count as hash-partitioned on their key, and
+    the next round's join on that key needs no shuffle of this side.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        # A fresh projection is planned under the setting above, even if
+        # ``df`` itself was already planned adaptively.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, before)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
