@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkgraph.operators import components, graphs, ranking, search
-from inkgraph.session import cut_lineage, scratch_path, table
+from inkgraph.session import cut_lineage, cut_lineage_partitioned, scratch_path, table
 from inkgraph.sources import graph as graph_io
 from inkgraph.sources import sinks
 
@@ -314,12 +314,12 @@ def _search_job(
         saved = graph_io.read_weighted_graph(spark, resume_dir) if weighted else graph_io.read_graph(spark, resume_dir)
         g = graphs.build_graph(saved.valid)
         nodes, first = g.nodes, resume_round
-    edges = cut_lineage(g.edges.repartition("src"))
-    prepared = search.search_edges(edges, weighted)
+    lists = cut_lineage_partitioned(sinks.adjacency_text(g.edges, weighted).repartition("id"))
+    prepared = search.search_edges(g.edges, weighted)
     state = None
     for r, state in search.search_rounds(nodes, prepared, iterations - first, reopen=weighted):
         if r > 0:
-            sinks.write_graph(state, edges, f"{out}/round_{first + r:03d}", weighted)
+            sinks.write_records(state, lists, f"{out}/round_{first + r:03d}", weighted)
     return state
 
 

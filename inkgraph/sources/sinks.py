@@ -59,6 +59,40 @@ def pair_text(word: str | Column = "word", neighbor: str | Column = "neighbor")
     return F.concat(F.lit("{word=["), _c(word), F.lit("] neighbor=["), _c(neighbor), F.lit("]}"))
 
 
+def adjacency_text(edges: DataFrame, weighted: bool) -> DataFrame:
+    """Per source, its list fields as written: ``(id, lists)``.
+
+    ``lists`` is ``dst,dst,|`` or ``dst,dst,|w,w,|``: every item is followed
+    by a comma and edges are ordered by target, then weight. It does not
+    depend on search state, so an iterative job builds it once.
+    """
+    item = F.struct(F.col("dst"), F.col("weight")) if weighted else F.struct(F.col("dst"))
+    grouped = edges.groupBy(F.col("src").alias("id")).agg(F.sort_array(F.collect_list(item)).alias("_e"))
+    parts = [_list_text("dst")]
+    if weighted:
+        parts.append(_list_text("weight"))
+    return grouped.select("id", F.concat(*[F.concat(p, F.lit("|")) for p in parts]).alias("lists"))
+
+
+def record_lines(nodes: DataFrame, lists: DataFrame, weighted: bool) -> DataFrame:
+    """Join node states to :func:`adjacency_text`: ``(id, line)``.
+
+    ``id<TAB>lists distance|COLOR``; a NULL distance is written as
+    ``Integer.MAX_VALUE`` and nodes without edges get empty lists.
+    """
+    empty = "||" if weighted else "|"
+    joined = nodes.join(lists, "id", "left")
+    line = F.concat(
+        F.col("id").cast("string"),
+        F.lit("\t"),
+        F.coalesce(F.col("lists"), F.lit(empty)),
+        F.coalesce(F.col("distance").cast("string"), F.lit(INFINITY)),
+        F.lit("|"),
+        F.col("color"),
+    )
+    return joined.select("id", line.alias("line"))
+
+
 def adjacency_lines(nodes: DataFrame, edges: DataFrame, weighted: bool) -> DataFrame:
     """One record line per node: ``(id, line)``.
 
@@ -66,19 +100,7 @@ def adjacency_lines(nodes: DataFrame, edges: DataFrame, weighted: bool) -> DataF
     comma, edges are ordered by target then weight, and a NULL distance is
     written as ``Integer.MAX_VALUE``. Nodes without edges get empty lists.
     """
-    if weighted:
-        item = F.struct(F.col("dst"), F.col("weight"))
-    else:
-        item = F.struct(F.col("dst"))
-    lists = edges.groupBy(F.col("src").alias("id")).agg(F.sort_array(F.collect_list(item)).alias("_e"))
-    joined = nodes.join(lists, "id", "left")
-    parts = [_list_text("dst")]
-    if weighted:
-        parts.append(_list_text("weight"))
-    parts.append(F.coalesce(F.col("distance").cast("string"), F.lit(INFINITY)))
-    parts.append(F.col("color"))
-    line = F.concat(F.col("id").cast("string"), F.lit("\t"), F.concat_ws("|", *parts))
-    return joined.select("id", line.alias("line"))
+    return record_lines(nodes, adjacency_text(edges, weighted), weighted)
 
 
 def _list_text(field: str) -> Column:
@@ -89,3 +111,8 @@ def _list_text(field: str) -> Column:
 def write_graph(nodes: DataFrame, edges: DataFrame, path: str, weighted: bool) -> str:
     """Write nodes and edges in the adjacency record format."""
     return write_lines(adjacency_lines(nodes, edges, weighted).select(F.col("line").alias("value")), path)
+
+
+def write_records(nodes: DataFrame, lists: DataFrame, path: str, weighted: bool) -> str:
+    """Write node states with prebuilt :func:`adjacency_text` lists."""
+    return write_lines(record_lines(nodes, lists, weighted).select(F.col("line").alias("value")), path)
