@@ -21,13 +21,15 @@ def base_name(path: str | Column) -> Column:
 def corpus_lines(text_lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Distinct non-NULL lines of a line table as ``(path, byte_offset, doc, line)``.
 
-    Repeated ``(path, byte_offset)`` rows are copies, so any one of them is
-    kept. The de-duplication shuffles on the full key, which spreads even a
-    file holding a large share of all lines over every partition.
+    Rows repeating a ``(path, byte_offset)`` are exact copies in every column,
+    so a plain ``distinct`` over the selected columns keeps one of each. It
+    is deterministic, which lets Spark reuse the de-duplicated lines' shuffle
+    wherever a job reads them twice, and it runs as a hash aggregation. The
+    shuffle is on the full key, which spreads even a file holding a large
+    share of all lines over every partition.
     """
     cols = ["path", "byte_offset", "line", *extra]
-    lines = text_lines.where(F.col("line").isNotNull()).select(*cols)
-    lines = lines.dropDuplicates(["path", "byte_offset"])
+    lines = text_lines.where(F.col("line").isNotNull()).select(*cols).distinct()
     return lines.select("path", "byte_offset", base_name("path").alias("doc"), "line", *extra)
 
 
