@@ -9,11 +9,12 @@ GRAY is the frontier and BLACK is expanded. One round is
    the shuffle, so a hub receiving many offers costs one row per map task);
 3. the state left-joined to the minima on the node id.
 
-Edges are hash-partitioned by source and the state by node id once, and
-every round's state is checkpointed in the shared checkpoint folder, which
-keeps that partitioning: the frontier join and the merge join then need no
-shuffle of the edges or of the state, only of the (pre-aggregated) offers.
-A lost executor costs at most one round.
+Edges are hash-partitioned once by source (hot sources spread over salt
+buckets) and checkpointed; the state is hash-partitioned by node id and
+every round's state is checkpointed in the shared checkpoint folder with
+that partitioning kept. A round therefore shuffles only the frontier rows
+and the pre-aggregated offers, never the edges or the whole state, and a
+lost executor costs at most one round.
 
 With ``reopen`` (weighted search) a node whose distance strictly falls
 becomes GRAY again, so after ``k`` rounds a distance is the cheapest path of
@@ -24,20 +25,32 @@ search) only unreached nodes join the frontier.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkgraph.operators.graphs import color_name, color_rank
-from inkgraph.session import cut_lineage_partitioned
+from inkgraph.operators.skew import hot_keys, repeat_for_salts, salt_rows, shuffle_partitions
+from inkgraph.session import cut_lineage, cut_lineage_partitioned
 
 
-def search_edges(edges: DataFrame, weighted: bool) -> DataFrame:
-    """Edges as the search uses them: ``(src, dst, weight)``, one row per pair.
+class PreparedEdges(NamedTuple):
+    """Search edges ``(src, dst, weight, salt)`` partitioned by ``(src, salt)``, and the hot sources."""
+
+    edges: DataFrame
+    hot: DataFrame
+
+
+def search_edges(edges: DataFrame, weighted: bool) -> PreparedEdges:
+    """Edges as the search uses them, one row per ``(src, dst)``.
 
     Parallel edges only matter through their cheapest weight. Without
     weights every edge costs 1. Edges with a NULL endpoint or weight are
-    ignored. The result is partitioned by ``src`` and checkpointed.
+    ignored. A source holding more than an average partition's share of the
+    edges has them spread over several salt buckets, so no task carries a
+    hub's whole adjacency; the edges are then hash-partitioned by
+    ``(src, salt)`` and checkpointed with that partitioning.
     """
     valid = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     if weighted:
@@ -45,7 +58,17 @@ def search_edges(edges: DataFrame, weighted: bool) -> DataFrame:
         flat = valid.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
     else:
         flat = valid.select("src", "dst").distinct().withColumn("weight", F.lit(1).cast("long"))
-    return cut_lineage_partitioned(flat.repartition("src").sortWithinPartitions("src"))
+    flat = cut_lineage(flat)
+    hot = cut_lineage(hot_keys(flat, "src", shuffle_partitions(flat)))
+    salted = salt_rows(flat, "src", "dst", hot)
+    partitioned = salted.repartition("src", "salt").sortWithinPartitions("src", "salt")
+    return PreparedEdges(cut_lineage_partitioned(partitioned), hot)
+
+
+def _frontier_offers(frontier: DataFrame, prepared: PreparedEdges) -> DataFrame:
+    """Join frontier rows ``(src, ...)`` to their out-edges, repeating hot sources per salt."""
+    spread = repeat_for_salts(frontier, "src", prepared.hot)
+    return spread.join(prepared.edges, ["src", "salt"])
 
 
 def expand_frontier(nodes: DataFrame, edges: DataFrame, weighted: bool = True) -> DataFrame:
@@ -94,11 +117,11 @@ def _merged(merged: DataFrame, reopen: bool) -> DataFrame:
     )
 
 
-def search_round(state: DataFrame, edges: DataFrame, reopen: bool) -> DataFrame:
+def search_round(state: DataFrame, edges: PreparedEdges, reopen: bool) -> DataFrame:
     """One round over a state partitioned by id and edges from :func:`search_edges`."""
     frontier = state.where(F.col("color") == "GRAY").select(F.col("id").alias("src"), F.col("distance").alias("_d"))
     offers = (
-        frontier.join(edges, "src")
+        _frontier_offers(frontier, edges)
         .select(F.col("dst").alias("id"), (F.col("_d") + F.col("weight")).alias("_offer"))
         .groupBy("id")
         .agg(F.min("_offer").alias("_offer"))
@@ -112,7 +135,7 @@ def search_round(state: DataFrame, edges: DataFrame, reopen: bool) -> DataFrame:
 
 
 def search_rounds(
-    nodes: DataFrame, edges: DataFrame, iterations: int | None, reopen: bool
+    nodes: DataFrame, edges: PreparedEdges, iterations: int | None, reopen: bool
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(round, state)`` for round 0 and each later round.
 
@@ -201,7 +224,7 @@ def nearest_source(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.col("id").alias("src"), F.col("distance").alias("_d"), F.col("source").alias("_s")
         )
         offers = (
-            frontier.join(prepared, "src")
+            _frontier_offers(frontier, prepared)
             .select(F.col("dst").alias("id"), F.struct((F.col("_d") + F.col("weight")).alias("d"), F.col("_s").alias("s")).alias("_o"))
             .groupBy("id")
             .agg(F.min("_o").alias("_o"))

@@ -185,3 +185,25 @@ def test_no_python_udf_or_cartesian_in_text_plans(spark):
     plan = cooccurrence.relative_frequency(lines_df(spark, ["a b c"]))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
     assert F is not None
+
+
+def test_hot_source_is_spread_and_results_stay_exact(spark):
+    # Made-up skewed graph for the test: node 1 owns most edges.
+    lines = ["1\t" + ",".join(str(i) for i in range(2, 42)) + ",|" + ",".join(str(i % 5) for i in range(2, 42)) + ",|0|GRAY"]
+    lines += [f"{i}\t{i + 1},|2,|Integer.MAX_VALUE|WHITE" for i in range(2, 50)]
+    g = graphs.build_graph(graph_io.parse_weighted_records(_node_lines(spark, lines)).valid)
+    prepared = search.search_edges(g.edges, weighted=True)
+    hot = {r.src: r.salts for r in prepared.hot.collect()}
+    assert set(hot) == {1} and hot[1] > 1
+    salts_used = {r.salt for r in prepared.edges.where("src = 1").select("salt").distinct().collect()}
+    assert len(salts_used) > 1
+    best = _dijkstra([tuple(r) for r in g.edges.collect()], {1: 0})
+    final = {r.id: r.distance for r in search.converged_distances(graphs.search_start(g.nodes), g.edges, True).collect()}
+    assert final == {v: best.get(v, (None,))[0] for v in final}
+    ranks = {r.id: r.rank for r in ranking.pagerank(g.edges, 3).collect()}
+    plain = ranking.weighted_links(g.edges)
+    expected = ranking.initial_ranks(plain)
+    for _ in range(3):
+        expected = ranking.update_ranks(ranking.rank_contributions(plain, expected))
+    want = {r.id: r.rank for r in expected.collect()}
+    assert set(ranks) == set(want) and all(abs(ranks[k] - want[k]) < 1e-12 for k in want)
