@@ -391,3 +391,81 @@ def weak_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(id, component)`` of the weighted graph, read without direction."""
     g = _weighted_graph(spark, tables_dir)
     return components.weak_components(g.nodes, g.edges)
+
+
+# ---------------------------------------------------------------- search statements
+
+_HOP_EDGES_SQL = f"SELECT DISTINCT id AS src, unnest(targets) AS dst, 1::BIGINT AS weight FROM ({HOP_RECORDS_SQL})"
+_HOP_STATES_SQL = (
+    "SELECT id, min(distance) AS distance, "
+    "['WHITE', 'GRAY', 'BLACK'][max(CASE color WHEN 'WHITE' THEN 1 WHEN 'GRAY' THEN 2 ELSE 3 END)] AS color "
+    f"FROM ({HOP_RECORDS_SQL}) GROUP BY id"
+)
+
+
+def _graph_ctes(edges_sql: str, states_sql: str) -> str:
+    # Cheapest edge per pair, merged states, all nodes, and the GRAY sources.
+    return (
+        f"e AS (SELECT src, dst, min(weight) AS w FROM ({edges_sql}) GROUP BY src, dst), "
+        f"s AS ({states_sql}), "
+        "nodes AS (SELECT id FROM s UNION SELECT dst FROM e), "
+        "sources AS (SELECT id, distance FROM s WHERE color = 'GRAY' AND distance IS NOT NULL)"
+    )
+
+
+def _rounds_sql(edges_sql: str, states_sql: str, rounds: int) -> str:
+    """State after every round 0..rounds: cheapest walk of at most r edges, GRAY if it improved at r."""
+    return (
+        f"WITH RECURSIVE {_graph_ctes(edges_sql, states_sql)}, "
+        "walk(id, d, hops) AS (SELECT id, distance, 0 FROM sources UNION ALL "
+        f"SELECT e.dst, min(walk.d + e.w), walk.hops + 1 FROM walk JOIN e ON e.src = walk.id WHERE walk.hops < {rounds} "
+        "GROUP BY e.dst, walk.hops), "
+        f"rounds AS (SELECT unnest(range({rounds + 1})) AS r), "
+        "b AS (SELECT rounds.r, walk.id, min(walk.d) AS d FROM rounds JOIN walk ON walk.hops <= rounds.r GROUP BY rounds.r, walk.id), "
+        "st AS (SELECT g.r, g.id, b.d, lag(b.d) OVER (PARTITION BY g.id ORDER BY g.r) AS prev "
+        "FROM (SELECT rounds.r, nodes.id FROM rounds JOIN nodes ON true) g LEFT JOIN b ON b.r = g.r AND b.id = g.id) "
+        "SELECT r::INTEGER AS iteration, id, d AS distance, CASE WHEN d IS NULL THEN 'WHITE' WHEN r = 0 THEN 'GRAY' "
+        "WHEN prev IS NULL OR d < prev THEN 'GRAY' ELSE 'BLACK' END AS color FROM st"
+    )
+
+
+def _converged_sql(edges_sql: str, states_sql: str) -> str:
+    """Final distances from the sources, relaxed until no distance improves."""
+    return (
+        f"WITH RECURSIVE {_graph_ctes(edges_sql, states_sql)}, "
+        "sp(id, d) USING KEY (id) AS (SELECT id, distance FROM sources UNION "
+        "SELECT n.id, n.d FROM (SELECT e.dst AS id, min(sp.d + e.w) AS d FROM sp JOIN e ON e.src = sp.id GROUP BY e.dst) n "
+        "LEFT JOIN recurring.sp r ON r.id = n.id WHERE r.d IS NULL OR n.d < r.d) "
+        "SELECT nodes.id, sp.d AS distance, CASE WHEN sp.d IS NULL THEN 'WHITE' ELSE 'BLACK' END AS color "
+        "FROM nodes LEFT JOIN sp ON sp.id = nodes.id"
+    )
+
+
+SEARCH_HISTORY_SQL = _rounds_sql(_WEIGHTED_EDGES_SQL, _WEIGHTED_STATES_SQL, 4)
+SHORTEST_PATHS_JOB_SQL = f"SELECT id, distance, color FROM ({SEARCH_HISTORY_SQL}) WHERE iteration = 4"
+BFS_SEARCH_JOB_SQL = (
+    f"SELECT id, distance, color FROM ({_rounds_sql(_HOP_EDGES_SQL, _HOP_STATES_SQL, 4)}) WHERE iteration = 4"
+)
+SHORTEST_PATHS_TO_CONVERGENCE_SQL = _converged_sql(_WEIGHTED_EDGES_SQL, _WEIGHTED_STATES_SQL)
+BFS_TO_CONVERGENCE_SQL = _converged_sql(_HOP_EDGES_SQL, _HOP_STATES_SQL)
+HOP_DISTANCE_HISTOGRAM_SQL = f"SELECT distance, count(*)::BIGINT AS nodes FROM ({BFS_TO_CONVERGENCE_SQL}) GROUP BY distance"
+NEAREST_SOURCE_SQL = (
+    f"WITH RECURSIVE {_graph_ctes(_WEIGHTED_EDGES_SQL, _WEIGHTED_STATES_SQL)}, "
+    "sp(id, d, s) USING KEY (id) AS (SELECT id, distance, id FROM sources UNION "
+    "SELECT n.id, n.o.d, n.o.s FROM (SELECT e.dst AS id, min({'d': sp.d + e.w, 's': sp.s}) AS o "
+    "FROM sp JOIN e ON e.src = sp.id GROUP BY e.dst) n LEFT JOIN recurring.sp r ON r.id = n.id "
+    "WHERE r.d IS NULL OR n.o.d < r.d OR (n.o.d = r.d AND n.o.s < r.s)) "
+    "SELECT id, s AS source, d AS distance FROM sp"
+)
+TOP_RANKED_PAGES_SQL = (
+    f"SELECT (row_number() OVER (ORDER BY rank DESC, id))::INTEGER AS position, id, rank FROM ({PAGERANK_REPORT_SQL}) "
+    "ORDER BY rank DESC, id LIMIT 100"
+)
+WEAK_COMPONENTS_SQL = (
+    f"WITH RECURSIVE {_graph_ctes(_WEIGHTED_EDGES_SQL, _WEIGHTED_STATES_SQL)}, "
+    "u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e), "
+    "cc(id, c) USING KEY (id) AS (SELECT id, id FROM nodes UNION "
+    "SELECT n.id, n.c FROM (SELECT u.b AS id, min(cc.c) AS c FROM cc JOIN u ON u.a = cc.id GROUP BY u.b) n "
+    "JOIN recurring.cc r ON r.id = n.id WHERE n.c < r.c) "
+    "SELECT id, c AS component FROM cc"
+)
