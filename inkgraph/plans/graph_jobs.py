@@ -469,3 +469,58 @@ WEAK_COMPONENTS_SQL = (
     "JOIN recurring.cc r ON r.id = n.id WHERE n.c < r.c) "
     "SELECT id, c AS component FROM cc"
 )
+
+
+# ---------------------------------------------------------------- building blocks as jobs
+
+
+def merge_node_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One expansion of the weighted records merged back into one state per node."""
+    return search.merge_node_states(frontier_expansion(spark, tables_dir), reopen=True)
+
+
+MERGE_NODE_STATES_SQL = (
+    "SELECT id, CASE WHEN own IS NULL THEN offer WHEN offer IS NULL THEN own ELSE least(own, offer) END AS distance, "
+    "CASE WHEN offer IS NOT NULL AND (own IS NULL OR offer < own) THEN 'GRAY' "
+    "ELSE ['WHITE', 'GRAY', 'BLACK'][coalesce(c, 0) + 1] END AS color FROM ("
+    "SELECT id, min(distance) FILTER (WHERE color <> 'GRAY') AS own, min(distance) FILTER (WHERE color = 'GRAY') AS offer, "
+    "max(CASE color WHEN 'WHITE' THEN 0 WHEN 'GRAY' THEN 1 WHEN 'BLACK' THEN 2 END) FILTER (WHERE color <> 'GRAY') AS c "
+    f"FROM ({FRONTIER_EXPANSION_SQL}) GROUP BY id)"
+)
+
+
+def bfs(spark: SparkSession, tables_dir: str, iterations: int = 4) -> DataFrame:
+    """Breadth-first search over the unweighted records for ``iterations`` rounds."""
+    g = _hop_graph(spark, tables_dir)
+    return search.bfs(graphs.search_start(g.nodes), g.edges, iterations)
+
+
+BFS_SQL = BFS_SEARCH_JOB_SQL
+
+
+def shortest_paths(spark: SparkSession, tables_dir: str, iterations: int = 4) -> DataFrame:
+    """Weighted frontier search for ``iterations`` rounds."""
+    g = _weighted_graph(spark, tables_dir)
+    return search.shortest_paths(graphs.search_start(g.nodes), g.edges, iterations)
+
+
+SHORTEST_PATHS_SQL = SHORTEST_PATHS_JOB_SQL
+
+
+def pagerank(spark: SparkSession, tables_dir: str, iterations: int = 10) -> DataFrame:
+    """Ranks after ``iterations`` PageRank rounds over the edge list."""
+    return ranking.pagerank(links(spark, tables_dir), iterations)
+
+
+PAGERANK_SQL = PAGERANK_REPORT_SQL
+
+
+def graph_records_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The merged weighted graph written as record lines and read back: ``(line)``."""
+    out = _out(spark, output_dir, "graph_records_text")
+    g = graphs.build_graph(weighted_records(spark, tables_dir))
+    sinks.write_graph(g.nodes, g.edges, out, weighted=True)
+    return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")
+
+
+GRAPH_RECORDS_TEXT_SQL = f"SELECT line FROM ({WEIGHTED_GRAPH_EXPORT_SQL})"

@@ -519,3 +519,83 @@ LATE_ARRIVAL_AUDIT_SQL = (
     "count(DISTINCT byte_offset)::BIGINT AS lines FROM text_lines GROUP BY path) WHERE written_ts IS NOT NULL AND delay_seconds > 86400"
 )
 
+
+
+# ---------------------------------------------------------------- building blocks as jobs
+
+
+def word_count_with_line_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts plus the ``<line count>`` row, without writing files."""
+    return counts.word_count_with_line_total(load_lines(spark, tables_dir))
+
+
+WORD_COUNT_WITH_LINE_TOTAL_SQL = WORD_COUNT_LINE_TOTAL_REPORT_SQL
+
+
+def bigram_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row ``(bigram_count, line_count)``, without writing files."""
+    return counts.bigram_totals(load_lines(spark, tables_dir))
+
+
+BIGRAM_TOTALS_SQL = BIGRAM_TOTALS_REPORT_SQL
+
+
+def word_count_ascending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts sorted by word in ascending byte order."""
+    return counts.word_count_ascending(load_lines(spark, tables_dir))
+
+
+WORD_COUNT_ASCENDING_SQL = WORD_COUNT_SQL
+
+
+def word_count_descending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts sorted by word in descending byte order."""
+    return counts.word_count_descending(load_lines(spark, tables_dir))
+
+
+WORD_COUNT_DESCENDING_SQL = WORD_COUNT_SQL
+
+
+def _read_back(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+
+
+def key_value_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Word counts written as ``word<TAB>count`` lines and read back: ``(line)``."""
+    out = _out(spark, output_dir, "key_value_text")
+    sinks.write_key_value_text(counts.word_count(load_lines(spark, tables_dir)), out, "word", "count")
+    return _read_back(spark, out)
+
+
+KEY_VALUE_TEXT_SQL = f"SELECT word || chr(9) || count::VARCHAR AS line FROM ({WORD_COUNT_SQL})"
+
+
+def tuple_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Single-space word counts written as ``(word,count)`` lines and read back: ``(line)``."""
+    out = _out(spark, output_dir, "tuple_text")
+    sinks.write_tuple_text(counts.word_count(load_lines(spark, tables_dir), "space"), out, "word", "count")
+    return _read_back(spark, out)
+
+
+TUPLE_TEXT_SQL = f"SELECT '(' || word || ',' || count::VARCHAR || ')' AS line FROM ({WORD_COUNT_SPACE_SQL})"
+
+
+def sharded_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None, shards: int = 3) -> DataFrame:
+    """Pair counts written as ``{word=[w] neighbor=[n]}<TAB>count`` in ``shards`` sorted files.
+
+    Every word's lines sit in one file, sorted by word and neighbour; the
+    lines are read back as ``(line)``.
+    """
+    out = _out(spark, output_dir, "sharded_text")
+    pairs = cooccurrence.cooccurrence_counts(load_lines(spark, tables_dir))
+    lines = pairs.select(
+        "word", "neighbor", F.concat(sinks.pair_text(), F.lit("\t"), F.col("count").cast("string")).alias("value")
+    )
+    sinks.write_sharded(lines, out, by=["word"], order=["word", "neighbor"], shards=shards)
+    return _read_back(spark, out)
+
+
+SHARDED_TEXT_SQL = (
+    "SELECT '{word=[' || word || '] neighbor=[' || neighbor || ']}' || chr(9) || count::VARCHAR AS line "
+    f"FROM ({COOCCURRENCE_COUNTS_SQL})"
+)
