@@ -36,10 +36,16 @@ from inkgraph.session import cut_lineage, cut_lineage_partitioned
 
 
 class PreparedEdges(NamedTuple):
-    """Search edges ``(src, dst, weight, salt)`` partitioned by ``(src, salt)``, and the hot sources."""
+    """Search edges ``(src, dst, weight[, salt])`` and the hot sources.
+
+    Without hot sources the edges are partitioned by ``src`` alone, so the
+    frontier (a filter of the state, partitioned by id) meets them without
+    a shuffle; with hot sources they are partitioned by ``(src, salt)``.
+    """
 
     edges: DataFrame
     hot: DataFrame
+    salted: bool
 
 
 def search_edges(edges: DataFrame, weighted: bool) -> PreparedEdges:
@@ -49,8 +55,8 @@ def search_edges(edges: DataFrame, weighted: bool) -> PreparedEdges:
     weights every edge costs 1. Edges with a NULL endpoint or weight are
     ignored. A source holding more than an average partition's share of the
     edges has them spread over several salt buckets, so no task carries a
-    hub's whole adjacency; the edges are then hash-partitioned by
-    ``(src, salt)`` and checkpointed with that partitioning.
+    hub's whole adjacency. The edges are checkpointed with their hash
+    partitioning.
     """
     valid = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     if weighted:
@@ -60,13 +66,18 @@ def search_edges(edges: DataFrame, weighted: bool) -> PreparedEdges:
         flat = valid.select("src", "dst").distinct().withColumn("weight", F.lit(1).cast("long"))
     flat = cut_lineage(flat)
     hot = cut_lineage(hot_keys(flat, "src", shuffle_partitions(flat)))
+    if hot.isEmpty():
+        partitioned = flat.repartition("src").sortWithinPartitions("src")
+        return PreparedEdges(cut_lineage_partitioned(partitioned), hot, False)
     salted = salt_rows(flat, "src", "dst", hot)
     partitioned = salted.repartition("src", "salt").sortWithinPartitions("src", "salt")
-    return PreparedEdges(cut_lineage_partitioned(partitioned), hot)
+    return PreparedEdges(cut_lineage_partitioned(partitioned), hot, True)
 
 
 def _frontier_offers(frontier: DataFrame, prepared: PreparedEdges) -> DataFrame:
     """Join frontier rows ``(src, ...)`` to their out-edges, repeating hot sources per salt."""
+    if not prepared.salted:
+        return frontier.join(prepared.edges, "src")
     spread = repeat_for_salts(frontier, "src", prepared.hot)
     return spread.join(prepared.edges, ["src", "salt"])
 
