@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from inkgraph.functions.tokenize import tokens as token_array
 
-KEY = ("path", "byte_offset")
-
-
 def _passthrough(lines: DataFrame, exclude: tuple[str, ...] = ("line",)) -> list[str]:
     return [c for c in lines.columns if c not in exclude]
 

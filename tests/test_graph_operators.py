@@ -1,7 +1,5 @@
 import heapq
 
-from pyspark.sql import functions as F
-
 from inkgraph.operators import components, graphs, ranking, search
 from inkgraph.sources import graph as graph_io
 from inkgraph.sources import sinks
@@ -184,7 +182,6 @@ def test_no_python_udf_or_cartesian_in_text_plans(spark):
 
     plan = cooccurrence.relative_frequency(lines_df(spark, ["a b c"]))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
-    assert F is not None
 
 
 def test_hot_source_is_spread_and_results_stay_exact(spark):

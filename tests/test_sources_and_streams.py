@@ -1,8 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from inkgraph.operators import counts
 from inkgraph.sources import sinks
 from inkgraph.sources.text import read_lines, read_lines_with_file
@@ -53,4 +51,3 @@ def test_stream_totals_equal_batch(spark, scratch):
     lines = spark.createDataFrame(rows, line_stream.TEXT_LINES_SCHEMA).select("path", "byte_offset", "line").distinct()
     batch = counts.corpus_stats(lines).collect()[0]
     assert (stats.line_count, stats.token_count) == (batch.line_count, batch.token_count) == (30, 43)
-    assert F is not None
