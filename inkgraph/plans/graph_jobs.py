@@ -137,7 +137,7 @@ _WEIGHTED_STATES_SQL = (
 
 def weighted_graph_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The merged weighted graph as record lines ``(id, line)``, also written as text."""
-    g = graphs.build_graph(weighted_records(spark, tables_dir))
+    g = _weighted_graph(spark, tables_dir)
     result = cut_lineage(sinks.adjacency_lines(g.nodes, g.edges, weighted=True))
     sinks.write_lines(result.select(F.col("line").alias("value")), _out(spark, output_dir, "weighted_graph_export"))
     return result
@@ -168,7 +168,7 @@ MERGE_NODE_RECORDS_SQL = (
 
 def frontier_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One expansion step of the weighted search over the merged records."""
-    records = weighted_records(spark, tables_dir)
+    records = cut_lineage(weighted_records(spark, tables_dir))
     states = graphs.merge_records(records).select("id", "distance", "color")
     edges = graphs.record_edges(records).distinct()
     return search.expand_frontier(states, edges, weighted=True)
@@ -290,11 +290,12 @@ def top_ranked_pages(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
 
 
 def _weighted_graph(spark: SparkSession, tables_dir: str) -> graphs.Graph:
-    return graphs.build_graph(weighted_records(spark, tables_dir))
+    # The parsed records feed node states, edges and targets: parse them once.
+    return graphs.build_graph(cut_lineage(weighted_records(spark, tables_dir)))
 
 
 def _hop_graph(spark: SparkSession, tables_dir: str) -> graphs.Graph:
-    return graphs.build_graph(hop_records(spark, tables_dir))
+    return graphs.build_graph(cut_lineage(hop_records(spark, tables_dir)))
 
 
 def _search_job(
@@ -308,11 +309,11 @@ def _search_job(
 ) -> DataFrame:
     _quarantine(records.malformed, f"{out}/malformed")
     if resume_dir is None:
-        g = graphs.build_graph(records.valid)
+        g = graphs.build_graph(cut_lineage(records.valid))
         nodes, first = graphs.search_start(g.nodes), 0
     else:
         saved = graph_io.read_weighted_graph(spark, resume_dir) if weighted else graph_io.read_graph(spark, resume_dir)
-        g = graphs.build_graph(saved.valid)
+        g = graphs.build_graph(cut_lineage(saved.valid))
         nodes, first = g.nodes, resume_round
     lists = cut_lineage_partitioned(sinks.adjacency_text(g.edges, weighted).repartition("id"))
     prepared = search.search_edges(g.edges, weighted)
