@@ -204,3 +204,15 @@ def test_hot_source_is_spread_and_results_stay_exact(spark):
         expected = ranking.update_ranks(ranking.rank_contributions(plain, expected))
     want = {r.id: r.rank for r in expected.collect()}
     assert set(ranks) == set(want) and all(abs(ranks[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_pagerank_fixed_point_matches_the_linear_solution(spark):
+    edges = spark.createDataFrame(
+        [("1", "2"), ("1", "3"), ("1", "4"), ("1", "5"), ("2", "1"), ("3", "1"), ("4", "1")], "src string, dst string"
+    )
+    # r1 = 0.1 + 0.9 (r2 + r3 + r4) and r2 = r3 = r4 = r5 = 0.1 + 0.9 r1 / 4.
+    x = 0.1225 / 0.3925
+    want = {"1": 0.1 + 2.7 * x, "2": x, "3": x, "4": x, "5": x}
+    got = {r.id: r.rank for r in ranking.pagerank(edges, None).collect()}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) <= 1e-6 * want[k] for k in want)
