@@ -67,7 +67,10 @@ def cut_lineage_partitioned(df: DataFrame) -> DataFrame:
     An adaptive plan reports no partitioning until it has run, so the
     checkpoint would forget it. This one plans ``df`` statically; the
     checkpointed rows then still count as hash-partitioned on their key, and
-    the next round's join on that key needs no shuffle of this side.
+    the next round's join on that key needs no shuffle of this side. The
+    adaptive setting is switched off only while the checkpoint runs; jobs
+    that share one session from several threads should each use their own
+    session (``spark.newSession()``) so the switch does not reach the others.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
