@@ -120,3 +120,20 @@ def test_quantiles_are_observed_values(spark):
         below = sum(1 for s in sizes if s < v)
         upto = sum(1 for s in sizes if s <= v)
         assert below <= p * 1000 + 1 and upto >= p * 1000 - 1
+
+
+def test_generators_plan_without_shuffle_or_python(spark):
+    lines = lines_df(spark, FOUR_LINES)
+    plans = [
+        tokens.tokenize(lines, "whitespace"),
+        tokens.tokenize(lines, "space"),
+        tokens.tokenize(lines, "word_chars"),
+        tokens.filter_min_tokens(lines),
+        tokens.bigrams(lines),
+        tokens.neighbor_pairs(lines),
+        tokens.neighbor_slots(lines),
+    ]
+    for df in plans:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+        assert "Python" not in plan and "CartesianProduct" not in plan
