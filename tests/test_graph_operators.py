@@ -216,3 +216,20 @@ def test_pagerank_fixed_point_matches_the_linear_solution(spark):
     got = {r.id: r.rank for r in ranking.pagerank(edges, None).collect()}
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) <= 1e-6 * want[k] for k in want)
+
+
+def test_unit_weight_search_equals_bfs(spark):
+    import random
+
+    rng = random.Random(3)
+    # Made-up random graph for the test: 60 nodes, three sources at distance 0.
+    pairs = {(rng.randrange(60), rng.randrange(60)) for _ in range(150)}
+    edges = spark.createDataFrame([(a, b, 1) for a, b in pairs], "src long, dst long, weight long")
+    nodes = spark.createDataFrame(
+        [(i, 0 if i in (0, 1, 2) else None, "GRAY" if i in (0, 1, 2) else "WHITE") for i in range(60)],
+        "id long, distance long, color string",
+    )
+    for rounds in (1, 3, 6):
+        weighted = sorted(map(tuple, search.shortest_paths(nodes, edges, rounds).collect()))
+        hops = sorted(map(tuple, search.bfs(nodes, edges.drop("weight"), rounds).collect()))
+        assert weighted == hops
