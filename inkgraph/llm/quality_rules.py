@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from inkgraph.llm.arrow_text import slices, split_words, texts_of, window_hashes
 from inkgraph.session import table
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper_words", "n_shouts")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper_words", "n_shouts", "n_stutters")
 
 # Bit position = place in this mapping. A rule fails where its condition holds;
 # conditions use only integer arithmetic on the measurements.
@@ -29,10 +29,11 @@ RULES: dict[str, str] = {
     "too_few_words": "n_words < 10",
     "repeated_phrases": "100 * n_repeat_words > 20 * n_words",
     "many_symbols": "10 * n_symbols > 3 * n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "2 * n_dup_lines > n_lines",
     "upper_case": "10 * n_upper_words > 5 * n_words",
     "shouting": "10 * n_shouts > 3 * n_words",
     "long_words": "word_chars > 25 * n_words",
+    "stuttering": "10 * n_stutters > 3 * n_words",
 }
 
 # Each policy version names the rules that reject a document.
@@ -72,6 +73,9 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     distinct = np.unique(line_owner * max(1, len(lines.dictionary)) + codes) // max(1, len(lines.dictionary))
 
     upper = pc.and_(pc.equal(pc.utf8_upper(vocabulary), vocabulary), pc.match_substring_regex(vocabulary, r"\p{Lu}\p{Lu}"))
+    stutter = np.zeros(len(words.codes), np.int64)
+    stutter[1:] = (words.codes[1:] == words.codes[:-1]) & (words.text_of[1:] == words.text_of[:-1])
+    stutters = np.concatenate([[0], np.cumsum(stutter)])
     return {
         "n_words": words.counts,
         "word_chars": total(pc.utf8_length(vocabulary)),
@@ -81,6 +85,7 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_lines": n_lines,
         "n_upper_words": total(upper),
         "n_shouts": total(pc.match_substring_regex(vocabulary, r"!!|\?\?|\?!|!\?")),
+        "n_stutters": stutters[ends] - stutters[ends - words.counts],
     }
 
 
