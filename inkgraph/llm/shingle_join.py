@@ -10,9 +10,12 @@ probability below 1e-11. Every candidate is then verified on the full texts.
 
 Documents with equal shingle sets are one class from the start. Among classes,
 links are found in two steps so that a large group of near copies never expands
-into all its pairs: first each class is compared with a few centres it shares
-candidates with; then only candidates that still lie in different components
-are compared.
+into all its pairs. First every class is compared with the centre of each group
+of candidates it is in, the class that shares the most first shingles with
+others. What links to a centre is in its component. A class that does not link
+can still link to other candidates around that centre, but not if too many of
+its shingles occur in none of them; so only the few classes that pass this
+exact count are compared with the others around their centre.
 """
 
 from __future__ import annotations
@@ -105,8 +108,8 @@ def _with_identity(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumn("text_a", F.xxhash64(text)).withColumn("text_b", F.xxhash64(F.lit(1), F.reverse(text)))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of classes whose shingle sets are similar enough."""
+def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare pairs (a, b) of classes: linked, size (of b) and own (shingles of b that a lacks)."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "other"):
@@ -117,17 +120,16 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 ends = np.cumsum(counts)
                 each = [hashes[e - c : e] for e, c in zip(ends, counts)]
                 sets.append([each[i] for i in coded.indices.to_pylist()])
-            near = []
-            for x, y in zip(*sets):
-                both = len(np.intersect1d(x, y, assume_unique=True)) if PERCENT * max(len(x), len(y)) <= 100 * min(len(x), len(y)) else 0
-                near.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-            found = pa.array(near, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(found), batch.column("b").filter(found)], ["a", "b"])
-
-    side = texts.select(F.col("class").alias("a"), "text")
-    with_a = pairs.join(side, "a")
+            own = [np.setdiff1d(y, x, assume_unique=True) for x, y in zip(*sets)]
+            sizes = [(len(x), len(y), len(y) - len(o)) for x, y, o in zip(*sets, own)]
+            linked = [100 * both >= PERCENT * (x + y - both) for x, y, both in sizes]
+            ends = np.concatenate([[0], np.cumsum([len(o) for o in own])])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(own).astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked), pa.array([y for _, y, _ in sizes], pa.int64()), lists], ["a", "b", "linked", "size", "own"])
+
+    with_a = pairs.join(texts.select(F.col("class").alias("a"), "text"), "a")
     both = with_a.join(texts.select(F.col("class").alias("b"), F.col("text").alias("other")), "b")
-    return both.select("a", "b", "text", "other").mapInArrow(compared, "a long, b long")
+    return both.select("a", "b", "text", "other").mapInArrow(compared, "a long, b long, linked boolean, size long, own array<long>")
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -173,26 +175,37 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text")
 def _class_components(classes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """(class, root) for all classes that have a link."""
     postings = classes.select("class", F.explode("keys").alias("key"))
-    # The class with the smallest hash is a bucket's centre, so that buckets agree on few centres.
-    centres = postings.groupBy("key").agg(F.min("class").alias("centre"), F.max("class").alias("last")).where("centre < last")
-    members = cut_lineage(postings.join(centres.select("key", "centre"), "key"))
-    pairs = members.where("class != centre").select(F.col("centre").alias("a"), F.col("class").alias("b")).distinct()
-    needed = members.select("class").distinct().join(classes.select("class", "text_a", "text_b"), "class")
+    shared = postings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = cut_lineage(postings.join(shared, "key"))
+    popular = members.groupBy("class").agg(F.sum("n").alias("weight"))
+    centres = members.join(popular, "class").groupBy("key").agg(F.max(F.struct("weight", "class")).getField("class").alias("a"))
+    pairs = cut_lineage(members.join(centres, "key").where("class != a").select("a", F.col("class").alias("b")).distinct())
+    needed = popular.select("class").join(classes.select("class", "text_a", "text_b"), "class")
     texts = _with_identity(docs.select(F.col(text).alias("text")), "text").join(needed, ["text_a", "text_b"])
     texts = cut_lineage(texts.groupBy("class").agg(F.first("text").alias("text")))
-    links = cut_lineage(_verified(pairs, texts))
+    star = cut_lineage(_compare(pairs, texts))
+    links = star.where("linked").select("a", "b")
     roots = connect(links)
-    # Second step: what shares a bucket across components and was not compared yet.
-    placed = members.join(roots, "class", "left").select("key", "class", "centre", F.coalesce("root", "class").alias("root"))
-    sizes = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "root")).alias("top"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    mixed = cut_lineage(placed.join(largest.select("key", F.col("top.root").alias("main")), "key"))
-    minor = mixed.where("root != main").select("key", F.col("class").alias("x"), F.col("root").alias("x_root"), "main", "centre")
-    other = mixed.select("key", F.col("class").alias("y"), F.col("root").alias("y_root"))
-    across = minor.join(other, "key").where("x_root != y_root and (y_root = main or x < y) and x != centre and y != centre")
-    across = across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    more = cut_lineage(_verified(across, texts))
-    return connect(links.union(more)) if not more.isEmpty() else roots
+    more = cut_lineage(_compare(_open_pairs(star, roots), texts).where("linked").select("a", "b"))
+    return roots if more.isEmpty() else connect(links.union(more))
+
+
+def _open_pairs(star: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs around one centre that may be linked although not both link to the centre."""
+    around = star.groupBy("a").agg(F.count(F.when(~F.col("linked"), 1)).alias("unlinked"), F.count(F.lit(1)).alias("n"))
+    star = star.join(around.where("unlinked > 0 and n > 1").select("a"), "a", "left_semi")
+    # A shingle that one class alone has, around its centre, is in no intersection there.
+    own = star.select("a", "b", F.explode("own").alias("shingle"))
+    alone = own.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n"), F.first("b").alias("b")).where("n = 1").groupBy("a", "b").agg(F.count(F.lit(1)).alias("alone"))
+    star = star.join(alone, ["a", "b"], "left").join(roots.select(F.col("class").alias("b"), "root"), "b", "left")
+    within = F.col("size") - F.size("own")
+    star = cut_lineage(star.select("a", "b", "linked", "size", F.coalesce("root", "b").alias("root"), within.alias("within"), (F.size("own") - F.coalesce("alone", F.lit(0))).alias("beside")))
+    x = star.where("not linked").select("a", *[F.col(c).alias(f"x_{c}") for c in star.columns[1:]])
+    y = star.select("a", *[F.col(c).alias(f"y_{c}") for c in star.columns[1:]])
+    # What two sets share lies within the centre or beside it; neither part exceeds the smaller side's.
+    most = "least(x_within, y_within) + least(x_beside, y_beside)"
+    across = x.join(y, "a").where(f"x_root != y_root and (y_linked or x_b < y_b) and 9 * ({most}) >= 4 * (x_size + y_size)")
+    return across.select(F.least("x_b", "y_b").alias("a"), F.greatest("x_b", "y_b").alias("b")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
