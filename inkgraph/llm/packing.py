@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkgraph.llm.arrow_text import slices, texts_of
-from inkgraph.llm.wordwise import load_tokenizer
+from inkgraph.llm.wordwise import SLICE_BYTES, load_tokenizer
 from inkgraph.session import table
 
 
@@ -107,7 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_file)
         open_sequences = VectorBestFit(capacity, TaskContext.get().partitionId() << 40)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SLICE_BYTES):
             ids, counts = tokenizer.encode(texts_of(batch, text), end_id)
             doc, start, length = cut(counts, capacity.tokens)
             sequence, offset = np.zeros(len(doc), np.int64), np.zeros(len(doc), np.int64)

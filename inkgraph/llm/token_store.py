@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from inkgraph.llm import wavelet
 from inkgraph.llm.arrow_text import slices, texts_of
-from inkgraph.llm.wordwise import load_tokenizer
+from inkgraph.llm.wordwise import SLICE_BYTES, load_tokenizer
 from inkgraph.session import scratch_path, table
 
 
@@ -35,7 +35,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, start = load_tokenizer(tokenizer_file), TaskContext.get().partitionId(), 0
-        for number, batch in enumerate(slices(batches, text)):
+        for number, batch in enumerate(slices(batches, text, SLICE_BYTES)):
             ids, counts = tokenizer.encode(texts_of(batch, text), end_id)
             if int(ids.max()) >> n_bits:
                 raise ValueError(f"token id {int(ids.max())} does not fit in {n_bits} bits")

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 # A space with white space (or the edge of the text) on both sides.
 WIDE_GAP = r"(^|[\s\p{Z}\x{85}\x0b]) ([\s\p{Z}\x{85}\x0b]|$)"
 CACHED_PIECES = 300_000
+SLICE_BYTES = 8_000_000  # larger slices of text repeat more of their pieces
 MARKS = ".,;:!?|#*$%&"
 
 
@@ -43,6 +44,7 @@ class WordwiseTokenizer:
         self.keeps_spaces = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.model = self.tokenizer.model
         self.letters = byte_letters()
+        self.tails: dict[str, bytes] = {}
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -50,29 +52,32 @@ class WordwiseTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32).tobytes() for x in found]
 
-    def _words(self, words: list[str]) -> list[bytes]:
-        """Ids of pieces that are letters only, after at most one space."""
-        if self.tokenizer.normalizer:
-            words = self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ")
-            odd = {i for i, w in enumerate(words) if not w.isalpha()}
-            if odd:  # lower case of a few letters ends in a combining mark
-                return [self._whole([w])[0] if i in odd else self._merge([w])[0] for i, w in enumerate(words)]
-        return self._merge(words)
-
     def _merge(self, words: list[str]) -> list[bytes]:
-        letters, merge = self.letters, self.model.tokenize
-        mapped = "\n".join(words).encode().decode("latin-1").translate(letters).split(chr(letters[10]))
-        return [array("I", [t.id for t in merge(w)]).tobytes() for w in mapped]
+        """Ids of pieces that are letters only, after at most one space."""
+        normalizer, letters, merge = self.tokenizer.normalizer, self.letters, self.model.tokenize
+        plain = normalizer.normalize_str(" ".join(words)).split(" ") if normalizer else words
+        mapped = "\n".join(plain).encode().decode("latin-1").translate(letters).split(chr(letters[10]))
+        made = [array("I", [t.id for t in merge(w)]).tobytes() for w in mapped]
+        if normalizer:
+            for i, w in enumerate(plain):
+                if not w.isalpha():  # lower case of a few letters ends in a combining mark
+                    made[i] = self._whole([words[i]])[0]
+        return made
 
     def _fresh(self, pieces: list[str]) -> list[bytes]:
         stems = [p.rstrip(MARKS) for p in pieces]
-        plain = [(s[1:] if s[:1] == " " and self.keeps_spaces else s).isalpha() for s in stems]
-        words = list({s for s, ok in zip(stems, plain) if ok})
-        known = dict(zip(words, self._words(words))) if words else {}
-        tails = {p[len(s) :] for p, s, ok in zip(pieces, stems, plain) if ok}
-        rest = list(tails | {p for p, ok in zip(pieces, plain) if not ok})
-        other = dict(zip(rest, self._whole(rest)))
-        return [known[s] + other[p[len(s) :]] if ok else other[p] for p, s, ok in zip(pieces, stems, plain)]
+        plain = [s.lstrip(" ").isalpha() for s in stems] if self.keeps_spaces else [s.isalpha() for s in stems]
+        words = iter(self._merge([s for s, ok in zip(stems, plain) if ok]) if any(plain) else ())
+        rest = iter(self._whole([p for p, ok in zip(pieces, plain) if not ok]))
+        made = [next(words) if ok else next(rest) for ok in plain]
+        for i, (piece, stem, ok) in enumerate(zip(pieces, stems, plain)):
+            if ok and len(piece) > len(stem):
+                tail = piece[len(stem) :]
+                if tail not in self.tails:
+                    self.tails = {} if len(self.tails) > 10_000 else self.tails
+                    self.tails[tail] = self._whole([tail])[0]
+                made[i] += self.tails[tail]
+        return made
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
         if len(self.young) > CACHED_PIECES:
@@ -102,7 +107,7 @@ class WordwiseTokenizer:
         parts = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
         sizes = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = parts.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        codes = coded.indices.to_numpy(zero_copy_only=False).copy()
         pieces = coded.dictionary.to_pylist()
         firsts = np.cumsum(sizes) - sizes
         if self.keeps_spaces:
@@ -115,17 +120,14 @@ class WordwiseTokenizer:
             rows = np.flatnonzero(whole)
             codes[firsts[rows]] = len(blobs) + np.arange(len(rows))
             blobs = blobs + self._whole(texts.take(pa.array(rows)).to_pylist())
+        if end_id is not None:
+            codes = np.insert(codes, firsts + sizes, len(blobs))
+            blobs = blobs + [np.array([end_id], np.uint32).tobytes()]
+            firsts = firsts + np.arange(len(texts))
         lengths = np.fromiter(map(len, blobs), np.int64, len(blobs)) // 4
-        known = np.frombuffer(b"".join(blobs), np.uint32)
-        per_piece = lengths[codes]
-        counts = np.add.reduceat(per_piece, firsts)
-        shift = (np.cumsum(lengths) - lengths)[codes] - (np.cumsum(per_piece) - per_piece)
-        ids = known[np.repeat(shift, per_piece) + np.arange(per_piece.sum())]
-        if end_id is None:
-            return ids, counts
-        closed = np.full(len(ids) + len(texts), end_id, np.uint32)
-        closed[np.arange(len(ids)) + np.repeat(np.arange(len(texts)), counts)] = ids
-        return closed, counts + 1
+        counts = np.add.reduceat(lengths[codes], firsts)
+        joined = pa.array(blobs, pa.binary()).take(pa.array(codes))
+        return np.frombuffer(joined.buffers()[2], np.uint32, counts.sum()), counts
 
 
 @lru_cache(maxsize=2)
