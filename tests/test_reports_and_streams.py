@@ -75,3 +75,14 @@ def test_convergence_jobs_agree(spark, small):
     assert sum(hist.values()) == len(bfs)
     for d, n in hist.items():
         assert n == sum(1 for v in bfs.values() if v == d)
+
+
+def test_windowed_stream_counts_timely_lines_in_any_file_order(spark, scratch):
+    from inkgraph.streaming.line_stream import TEXT_LINES_SCHEMA, windowed_word_count_stream
+
+    hours = [20, 5, 9, 19]
+    for n, hour in enumerate(hours):
+        row = f"'/f{n}' AS path, 0L AS byte_offset, 'word' AS line, timestamp '2026-02-01 {hour:02}:10:00' AS written_ts, timestamp '2026-02-01 {hour:02}:11:00' AS read_ts"
+        spark.sql(f"SELECT {row}").to(spark.createDataFrame([], TEXT_LINES_SCHEMA).schema).write.mode("append").parquet(f"{scratch}/in")
+    got = windowed_word_count_stream(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert sorted(r.window_start.hour for r in got) == sorted(hours) and all(r["count"] == 1 for r in got)
