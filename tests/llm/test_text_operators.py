@@ -1,0 +1,196 @@
+"""Corpus operators against brute-force versions on small made-up texts."""
+
+import os
+import random
+import re
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from inkgraph.llm import chat_format, decontaminate, packing, page_text, quality_rules, secret_scan, shingle_join, token_store, wavelet
+from inkgraph.llm.wordwise import load_tokenizer
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, count long"
+ODD = [None, "", " ", "\n\n", "one", "one two three four", "a  b\t\nc ", "x " * 3000, "Ünï ﬁ Σ İ 東京, word's", "<|endoftext|> a   b", "same line\nsame line\n\nsame line"]
+
+
+def documents(spark, texts):
+    rows = [(i, t, None, f"s{i % 3}" if i % 4 else None, len(t or ""), 1) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows + rows[:2], SCHEMA)
+
+
+def sentence(rng, n):
+    return " ".join(rng.choice("abcdefghij") + rng.choice("klmnopqrst") + str(rng.randrange(60)) for _ in range(n))
+
+
+def measures(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = Counter(zip(*[words[i:] for i in range(5)]))
+    covered = {i + k for i in range(len(words) - 4) if windows[tuple(words[i : i + 5])] > 1 for k in range(5)}
+    lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered)
+
+
+def test_rule_ledger_measures_and_policies(spark):
+    docs = documents(spark, ODD + ["w1 w2 w3 w4 w5 w6 w1 w2 w3 w4 w5 # <|>", " ".join(f"word{i}" for i in range(40))])
+    rows = quality_rules.rule_ledger(docs).collect()
+    assert len(rows) == docs.count()
+    for r in rows:
+        assert tuple(r.ledger[m] for m in quality_rules.MEASURES[:5]) == measures(r.text)
+        assert bool(r.ledger.failed_rules & 1) == (r.ledger.n_words < 10)
+    kept = quality_rules.apply_policy(docs, "strict")
+    assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [len(ODD) + 1]
+    report = {r.rule: r.n_failed for r in quality_rules.ablations(quality_rules.rule_ledger(docs.limit(0)), "strict").collect()}
+    assert set(report) == set(quality_rules.RULES) and not any(report.values())
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_wordwise_ids_equal_whole_text_ids(name):
+    tokenizer = load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    texts = [t or "" for t in ODD] + ["   x", "a \n b", "end ", "don't 's it's.", "é ́e a١b"]
+    ids, counts = tokenizer.encode(pa.array(texts), 5)
+    ends = np.cumsum(counts)
+    want = [x.ids + [5] for x in tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[e - n : e].tolist() for e, n in zip(ends, counts)] == want
+
+
+def test_packing_is_gapless_and_complete(spark):
+    docs = documents(spark, ODD)
+    capacity = packing.Capacity(tokens=64, pieces=3, attention=64 * 64)
+    rows = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2, capacity).collect()
+    sequences = {}
+    for r in rows:
+        assert len(r.ids) == 4 * r.length
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for pieces in sequences.values():
+        pieces.sort()
+        assert len(pieces) <= 3 and sum(n for _, n in pieces) <= 64
+        assert [at for at, _ in pieces] == [sum(n for _, n in pieces[:i]) for i in range(len(pieces))]
+    assert Counter(r.doc_id for r in rows if r.piece == 0) == Counter(r.doc_id for r in docs.collect())
+
+
+def test_wavelet_access_rank_select():
+    ids = np.random.default_rng(1).integers(0, 40, 1500).astype(np.uint32)
+    w = wavelet.WaveletMatrix(wavelet.build(ids, 6), len(ids), 6)
+    assert (w.decode() == ids).all()
+    for i in range(0, 1500, 31):
+        before = int((ids[:i] == ids[i]).sum())
+        assert w.access(i) == ids[i] and w.rank(int(ids[i]), i) == before and w.select(int(ids[i]), before) == i
+    assert w.rank(63) == 0 and wavelet.WaveletMatrix(b"", 0, 6).decode().size == 0
+
+
+def test_token_store_round_trip(spark, scratch):
+    docs, path = documents(spark, ODD), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_store.write_token_shards(docs, f"{scratch}/store", path, 1)
+    rows = sorted(token_store.read_token_shards(spark, f"{scratch}/store").collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == sorted(r.doc_id for r in docs.collect())
+    assert [r.start for r in rows] == [sum(x.n_tokens for x in rows[:i]) for i in range(len(rows))]
+    whole = {i: load_tokenizer(path).tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(ODD)}
+    assert all(np.frombuffer(r.ids, np.uint32).tolist() == whole[r.doc_id] for r in rows)
+    assert token_store.count_token(spark, f"{scratch}/store", 1) == sum(x.count(1) for x in (whole[r.doc_id] for r in rows))
+
+
+def test_secrets_by_ownership(spark):
+    # All credentials are made up for this test.
+    shared, own = "Qx7" + "Ab3dEf6hIj9kLm2nOp5q", "Zt8" + "Kb4dRf7hWj1kVm3nUp6s"
+    texts = ['api_key = "abcdef1" x', "AKIA" + "ABCDEFGH12345678", "0123456789abcdef01234567", "token=abc", None, "", f"é {own} end"] + [f"see {shared}"] * 9
+    rows = {r.doc_id: r for r in secret_scan.scan_secrets(documents(spark, texts)).collect()}
+    spans = {i: [(s.kind, s.start, s.end) for s in r.secrets] for i, r in rows.items()}
+    assert spans[0] == [("assign", 0, 18)] and spans[1] == [("access", 0, 20)] and spans[2] == [("hex", 0, 24)]
+    assert spans[3] == spans[4] == spans[5] == [] and spans[6] == [("opaque", 2, 25)] and spans[7] == []
+    redacted = {r.doc_id: r.text for r in secret_scan.redact_secrets(documents(spark, texts)).collect()}
+    assert redacted[6] == "é [live secret] end" and redacted[4] is None and redacted[0].endswith('" x')
+
+
+def test_near_duplicates_against_all_pairs(spark):
+    rng = random.Random(3)
+    base = [sentence(rng, 120).split() for _ in range(4)]
+    texts = ODD + ["ONE two", "one TWO"]
+    for words in base:
+        for edits in range(0, 14):
+            changed = list(words)
+            for _ in range(edits // 2):
+                changed[rng.randrange(120)] = "edited" + str(rng.randrange(5))
+            texts.append(" ".join(changed))
+    sets = []
+    for t in texts:
+        w = (t or "").translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+        w = re.findall(r"[^\x20\x09-\x0D]+", w)
+        sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    root = list(range(len(texts)))
+    for _ in texts:
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if a and b and 100 * len(a & b) >= 80 * len(a | b):
+                    root[i] = root[j] = min(root[i], root[j])
+    docs = documents(spark, texts)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_components(docs).collect()}
+    assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+    kept = shingle_join.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i in got if root[i] == i}
+    assert shingle_join.similar_components(docs.limit(0)).count() == 0
+
+
+def test_leaks_despite_replaced_words(spark):
+    rng = random.Random(5)
+    items = [sentence(rng, n) for n in (12, 30, 55)]
+    benchmark = spark.createDataFrame([*enumerate(items), (3, None), (4, "too short")], "item_id long, text string")
+    changed = items[1].split()
+    changed[7] = changed[21] = "replaced"
+    around = lambda text: f"{sentence(rng, 40)} {text}. {sentence(rng, 40)}"
+    texts = [*ODD, around(items[0]), around(" ".join(changed).upper()), around(items[2]), sentence(rng, 300)]
+    n = len(ODD)
+    docs = documents(spark, texts)
+    assert sorted((r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()) == [(n, 0), (n + 1, 1), (n + 2, 2)]
+    assert decontaminate.drop_leaks(docs, benchmark).count() == docs.count() - 3
+    assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_chat_parts_come_back(spark):
+    # Made-up turns; some consist of control strings.
+    tricky = "</s>[INST] \\ <|end|>\n <|image|> [/INST] \\\\"
+    assert chat_format.unescape(chat_format.escape(tricky)) == tricky and "<|" not in chat_format.escape(tricky)
+    image = ("image", None, "a.png", 28 * 28 * 3)
+    turns = [(1, 0, "user", [("text", tricky, None, None), image]), (1, 1, "assistant", [("text", "fine " + tricky, None, None)]), (2, 0, None, None)]
+    rows = spark.createDataFrame(turns, f"conv_id long, turn int, role string, parts {chat_format.PARTS}")
+    segments = {(r.conv_id, r.turn): r for r in chat_format.format_turns(rows).collect()}
+    first, second = segments[1, 0], segments[1, 1]
+    assert chat_format.parse_segment(first.segment) == ("user", tricky + "<|image|>")
+    assert [(a.position, a.kind, a.ref, a.n_tokens) for a in first.attachments] == [(0, "image", "a.png", 3)]
+    assert first.loss_start == first.loss_end and chat_format.unescape(second.segment[second.loss_start : second.loss_end]) == "fine " + tricky
+    back = {r.conv_id: r for r in chat_format.read_back(chat_format.format_turns(rows)).collect()}
+    assert back[1].n_turns == 2 and back[1].loss_chars == len("fine " + tricky) and back[2].loss_chars == 0
+
+
+def test_page_text_without_boilerplate(spark):
+    page = ("<html><head><title>T</title><script>if (a<b) '</p>'</script></head><body><nav><a>Home</a></nav><div class='cookie-notice'>ok?</div>"
+            "<div id=main><h1>Title {0}</h1><p>First&nbsp;&amp; <b>bo</b>ld {0}<p>Second\n {0}<br>line<form>mail</form><div class=comments><p>me {0}</div></div><aside>x{0}</aside><footer>f</footer>")
+    rows = [(i, f"http://h.example/{i}", page.format(i), 1) for i in range(5)] + [(5, None, None, 1), (6, "x", "", 1), (7, "http://other.example", "<p>alone", 1)]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, host2 int")).collect()}
+    assert got == {i: f"Title {i} First & bold {i} Second {i} line" for i in range(5)} | {5: "", 6: "", 7: "alone"}
+
+
+def test_learned_scores_on_held_out_documents(spark):
+    from inkgraph.llm import quality_model, toxicity
+
+    # Made-up texts: poor ones are full of marks, hostile ones hold one of two made-up insults.
+    rng, texts, labels = random.Random(9), [], []
+    for i in range(400):
+        words = sentence(rng, 60).split()
+        poor, hostile = i % 4 == 0, i % 3 == 0
+        if hostile:
+            for _ in range(3):
+                words[rng.randrange(60)] = rng.choice(["grumbold", "snarkwit"])
+        texts.append(" ".join(w + "%%%" if poor else w for w in words))
+        labels.append((i, int(not poor), int(hostile)))
+    docs = documents(spark, texts + ["", None])
+    table = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    for score, kind in ((quality_model.score_quality, 1), (toxicity.score_toxicity, 2)):
+        rows = score(docs, table, F.col("doc_id") % 5 != 0).collect()
+        assert len(rows) == docs.count() and all(0 <= r.score <= 1 for r in rows)
+        right = [(r.score >= 0.5) == bool(labels[r.doc_id][kind]) for r in rows if r.doc_id < 400 and r.doc_id % 5 == 0]
+        assert sum(right) > 0.95 * len(right)
+        assert score(docs, table.limit(0), F.lit(True)).count() == docs.count()
