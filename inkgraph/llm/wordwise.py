@@ -52,6 +52,10 @@ class WordwiseTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32).tobytes() for x in found]
 
+    def forget(self) -> None:
+        """Empty the cache."""
+        self.tails, self.young, self.old = {}, {}, {}
+
     def _merge(self, words: list[str]) -> list[bytes]:
         """Ids of pieces that are letters only, after at most one space."""
         normalizer, letters, merge = self.tokenizer.normalizer, self.letters, self.model.tokenize
