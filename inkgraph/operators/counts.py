@@ -80,8 +80,7 @@ def next_word_probability(lines: DataFrame, mode: str = "whitespace") -> DataFra
     """``(word, next_word, count, probability)`` from adjacent token pairs.
 
     The per-word total comes from the pair counts (one row per word) and is
-    joined back, so adaptive execution can broadcast it when it is small and
-    split a frequent word's partition when it is not.
+    joined back; adaptive execution broadcasts it when it is measured small.
     """
     counts = (
         adjacent_pairs(lines.select("line"), mode)
