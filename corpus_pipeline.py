@@ -41,7 +41,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of at most 1024 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2, keep_words=False)
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2, low_memory=True)
 
 
 STAGES = [

@@ -16,7 +16,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
+LARGE_SLICE_BYTES = 4_000_000  # for work done once per distinct word of a slice
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -30,6 +31,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLIC
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # the Python worker lives on after the task
 
 
 def texts_of(batch: pa.RecordBatch, column: str) -> pa.Array:

@@ -94,22 +94,22 @@ def cut(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return doc, start, np.where(number == 0, first[doc], size)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: Capacity = Capacity(), text: str = "text", key: str = "doc_id", keep_words: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: Capacity = Capacity(), text: str = "text", key: str = "doc_id", low_memory: bool = False) -> DataFrame:
     """One row per piece: ``key``, piece, start, length, ids, sequence_id, offset.
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit
     integers. Every document ends in ``end_id``, so an empty or null text is a
     piece of one token. Repeated rows are packed once each. Other columns of
     ``docs`` are ignored. Sequence ids are unique but not consecutive.
-    ``keep_words=False`` frees the tokenizer's word cache after each task, for
-    sessions whose other jobs need the memory of the same Python workers.
+    ``low_memory`` takes smaller slices of text and frees the tokenizer's word
+    cache after each task, for sessions whose other jobs need that memory.
     """
     schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_file)
         open_sequences = VectorBestFit(capacity, TaskContext.get().partitionId() << 40)
-        for batch in slices(batches, text, SLICE_BYTES):
+        for batch in slices(batches, text, SLICE_BYTES // 4 if low_memory else SLICE_BYTES):
             ids, counts = tokenizer.encode(texts_of(batch, text), end_id)
             doc, start, length = cut(counts, capacity.tokens)
             sequence, offset = np.zeros(len(doc), np.int64), np.zeros(len(doc), np.int64)
@@ -122,7 +122,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
                 [batch.column(key).take(pa.array(doc)), pa.array(number, pa.int32()), pa.array(start), pa.array(length), blobs, pa.array(sequence), pa.array(offset)],
                 [key, "piece", "start", "length", "ids", "sequence_id", "offset"],
             )
-        if not keep_words:
+        if low_memory:
             tokenizer.forget()
 
     return docs.select(key, text).mapInArrow(packed, schema)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from inkgraph.llm.arrow_text import Words, hash_words, slices, split_words, texts_of
+from inkgraph.llm.arrow_text import LARGE_SLICE_BYTES, Words, hash_words, slices, split_words, texts_of
 from inkgraph.session import cut_lineage, table
 
 SLOTS = 1 << 14  # words share a slot by hash; shapes have as many slots of their own
@@ -176,7 +176,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, usable: Column, label: str
     vectors, network = fit(labelled_sample(docs, labels, label, usable, max_rows, key, text))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, LARGE_SLICE_BYTES):
             score = network.score(document_vectors(texts_of(batch, text), vectors))
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(score.astype(np.float64))], [key, "score"])
 

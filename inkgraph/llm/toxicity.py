@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from inkgraph.llm.arrow_text import hash_words, slices, split_words, texts_of
+from inkgraph.llm.arrow_text import LARGE_SLICE_BYTES, hash_words, slices, split_words, texts_of
 from inkgraph.llm.quality_model import labelled_sample
 from inkgraph.session import table
 
@@ -260,7 +260,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: st
         network.train(prepare(texts, known), kinds)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, LARGE_SLICE_BYTES):
             score = network.score(prepare(texts_of(batch, text), known))
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(score)], [key, "score"])
 
