@@ -7,10 +7,11 @@ Totals are global aggregates and always return exactly one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkgraph.functions.tokenize import tokens as token_array
+from inkgraph.operators.skew import join_totals, key_totals
 from inkgraph.operators.tokens import adjacent_pairs, bigrams, tokenize
 
 # Label of the extra row that carries the number of lines. It contains a
@@ -38,11 +39,16 @@ def word_count_descending(lines: DataFrame, mode: str = "whitespace") -> DataFra
     return word_count(lines, mode).orderBy(F.col("word").desc())
 
 
+def line_size(lines: DataFrame, mode: str) -> Column:
+    """Tokens of a line: the column ``n_tokens`` where the lines have it, else counted from ``line``."""
+    return F.col("n_tokens") if "n_tokens" in lines.columns else F.size(token_array("line", mode)).cast("long")
+
+
 def corpus_stats(lines: DataFrame, mode: str = "whitespace") -> DataFrame:
     """One row ``(line_count, token_count)``; both 0 on empty input."""
     return lines.agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.coalesce(F.sum(F.size(token_array("line", mode)).cast("long")), F.lit(0).cast("long")).alias("token_count"),
+        F.coalesce(F.sum(line_size(lines, mode)), F.lit(0).cast("long")).alias("token_count"),
     )
 
 
@@ -63,7 +69,7 @@ def word_count_with_line_total(lines: DataFrame, label: str = LINE_TOTAL_LABEL,
 
 def bigram_totals(lines: DataFrame, mode: str = "whitespace") -> DataFrame:
     """One row ``(bigram_count, line_count)`` over lines with two or more tokens."""
-    n = F.size(token_array("line", mode))
+    n = line_size(lines, mode)
     qualifies = n >= 2
     return lines.agg(
         F.coalesce(F.sum(F.when(qualifies, n - 1)).cast("long"), F.lit(0).cast("long")).alias("bigram_count"),
@@ -80,15 +86,15 @@ def next_word_probability(lines: DataFrame, mode: str = "whitespace") -> DataFra
     """``(word, next_word, count, probability)`` from adjacent token pairs.
 
     The per-word total comes from the pair counts (one row per word) and is
-    joined back; adaptive execution broadcasts it when it is measured small.
+    joined back, with the pairs of very frequent words spread over several tasks.
     """
     counts = (
         adjacent_pairs(lines.select("line"), mode)
         .groupBy("word", "next_word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    totals = counts.groupBy("word").agg(F.sum("count").alias("_total"))
-    return counts.join(totals, "word").select(
+    totals = key_totals(counts, "word", _total=F.sum("count"))
+    return join_totals(counts, totals, "word").select(
         "word", "next_word", "count", (F.col("count") / F.col("_total")).alias("probability")
     )
 
@@ -150,7 +156,7 @@ def document_corpus_stats(lines: DataFrame, mode: str = "whitespace") -> DataFra
 
 def document_bigram_totals(lines: DataFrame, mode: str = "whitespace") -> DataFrame:
     """Per document: ``bigram_count`` and the ``line_count`` of lines with a pair."""
-    n = F.size(token_array("line", mode))
+    n = line_size(lines, mode)
     qualifies = n >= 2
     return lines.groupBy("doc").agg(
         F.coalesce(F.sum(F.when(qualifies, n - 1)).cast("long"), F.lit(0).cast("long")).alias("bigram_count"),

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkgraph.operators.graphs import color_name, color_rank
-from inkgraph.operators.skew import hot_keys, repeat_for_salts, salt_rows, shuffle_partitions
+from inkgraph.operators.skew import hot_keys, join_spread, repeat_for_salts, salt_rows, shuffle_partitions
 from inkgraph.session import cut_lineage, cut_lineage_partitioned
 
 
@@ -93,7 +93,7 @@ def expand_frontier(nodes: DataFrame, edges: DataFrame, weighted: bool = True) -
     )
     cost = F.col("weight") if weighted else F.lit(1).cast("long")
     frontier = nodes.where(F.col("color") == "GRAY").select(F.col("id").alias("src"), F.col("distance").alias("_d"))
-    offers = frontier.join(edges, "src").select(
+    offers = join_spread(edges, frontier, "src", "dst").select(
         F.col("dst").alias("id"), (F.col("_d") + cost).alias("distance"), F.lit("GRAY").alias("color")
     )
     return own.unionByName(offers)

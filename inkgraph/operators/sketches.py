@@ -4,22 +4,18 @@
   sketches are merged across tasks, and copies of a line never change them,
   so no de-duplication shuffle is needed.
 * Quantiles use Spark's Greenwald-Khanna based ``percentile_approx``.
-* Heavy hitters use Misra-Gries summaries: each partition keeps at most
-  ``k`` counters, summaries are merged by adding counters per word, and the
-  merged estimate undercounts any word by at most ``T / (k + 1)``, where ``T``
-  is the number of tokens. Only ``k`` rows per partition reach the shuffle.
+* Heavy hitters are counted with partial aggregation before the shuffle, which
+  costs one row per distinct word and map task and makes the counts exact.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkgraph.functions.tokenize import tokens as token_array
+from inkgraph.operators.counts import line_size, word_count
 from inkgraph.operators.tokens import bigrams, tokenize
 
 
@@ -43,46 +39,15 @@ def token_count_quantiles(
     The rank error is at most ``1 / accuracy`` of the number of lines, and
     every answer is a value some line has.
     """
-    n = F.size(token_array("line", mode)).cast("long")
+    n = line_size(lines, mode)
     ps = [float(p) for p in probabilities]
     values = lines.agg(F.percentile_approx(n, ps, accuracy).alias("_q"))
     zipped = F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("_q").alias("n_tokens"))
     return values.select(F.inline(zipped)).select("p", F.col("n_tokens").cast("long"))
 
 
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: Counter = Counter()
-        for batch in batches:
-            counters.update(batch["word"].value_counts().to_dict())
-            if len(counters) > 2 * k:
-                counters = _prune(counters, k)
-        counters = _prune(counters, k)
-        yield pd.DataFrame({"word": list(counters.keys()), "count": list(counters.values())}, columns=["word", "count"]).astype(
-            {"word": "object", "count": "int64"}
-        )
-
-    return summarise
-
-
-def _prune(counters: Counter, k: int) -> Counter:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counters) <= k:
-        return counters
-    cut = sorted(counters.values(), reverse=True)[k]
-    return Counter({w: c - cut for w, c in counters.items() if c > cut})
-
-
-def heavy_hitters(lines: DataFrame, support: float = 0.001, error: float = 0.0005, mode: str = "whitespace") -> DataFrame:
-    """Words above ``support`` of all tokens, ``(word, estimated_count)``.
-
-    Every word with ``c(w) >= support * T`` is reported, no word with
-    ``c(w) < (support - error) * T``, and estimates are within ``error * T``.
-    """
-    k = int(2.0 / error)  # undercount at most T / (k + 1) < error * T / 2
-    words = tokenize(lines.select("line"), mode).select("word")
-    summaries = words.mapInPandas(_misra_gries(k), "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("estimated_count"))
-    total = words.agg(F.count(F.lit(1)).cast("double")).scalar()
-    threshold = (support - error / 2.0) * total
-    return merged.where(F.col("estimated_count") >= threshold).select("word", "estimated_count")
+def heavy_hitters(lines: DataFrame, support: float = 0.001, mode: str = "whitespace") -> DataFrame:
+    """Words with at least ``support`` of all tokens, ``(word, estimated_count)``."""
+    counts = word_count(lines, mode).withColumnRenamed("count", "estimated_count")
+    total = counts.agg(F.sum("estimated_count").cast("double")).scalar()
+    return counts.where(F.col("estimated_count") >= F.lit(support) * total)

@@ -1,4 +1,8 @@
-"""Spreading hot join keys over several partitions.
+"""Joins whose hot keys are spread over several tasks.
+
+Adaptive execution splits a skewed partition only when both sides of a join
+come straight from a shuffle. Here one side is usually an aggregate, so hot keys
+are handled explicitly.
 
 A key holding more than ``1 / partitions`` of all rows would make one task
 process more than an average partition. Such a key gets ``ceil(rows *
@@ -42,3 +46,35 @@ def repeat_for_salts(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
     joined = df.join(F.broadcast(hot), key, "left")
     buckets = F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)
     return joined.withColumn("salt", F.explode(buckets)).drop("salts")
+
+
+def join_spread(many: DataFrame, few: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``few`` onto ``many`` by ``key``, spreading the hot keys of ``many``.
+
+    ``many`` is read twice, so it should be stored or cheap to compute.
+    """
+    hot = hot_keys(many, key, shuffle_partitions(many))
+    salted = salt_rows(many, key, spread_by, hot)
+    return salted.join(repeat_for_salts(few, key, hot), [key, "salt"], how).drop("salt")
+
+
+def key_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """One row per key: the named aggregates, and ``_rows``, its number of rows."""
+    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), *[c.alias(name) for name, c in totals.items()])
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join the result of :func:`key_totals` back onto ``rows``.
+
+    The totals of hot keys are broadcast, so their rows stay where they are;
+    all other rows meet their totals by a shuffle. Every branch reads the
+    same columns of ``rows``, which lets Spark reuse the shuffle behind them.
+    """
+    names = [c for c in totals.columns if c not in (key, "_rows")]
+    whole = totals.agg(F.struct(F.sum("_rows").cast("double").alias("_rows"), *[F.max(c).alias(c) for c in names])).scalar()
+    hot = totals.where(F.col("_rows") * shuffle_partitions(rows) > whole["_rows"])
+    hot = hot.withColumnsRenamed({c: f"_hot_{c}" for c in names})
+    tagged = rows.join(F.broadcast(hot), key, "left")
+    met = tagged.where(F.col("_rows").isNotNull()).select(*rows.columns, *[F.col(f"_hot_{c}").alias(c) for c in names])
+    rest = tagged.where(F.col("_rows").isNull()).drop("_rows").join(totals.drop("_rows"), key)
+    return met.unionByName(rest.select(*rows.columns, *[F.coalesce(f"_hot_{c}", c).alias(c) for c in names]))

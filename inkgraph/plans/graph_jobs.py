@@ -217,7 +217,7 @@ LINK_DEGREES_SQL = (
 
 def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-round contributions ``(src, dst, contribution)``."""
-    weighted = ranking.weighted_links(links(spark, tables_dir))
+    weighted = cut_lineage(ranking.weighted_links(links(spark, tables_dir)))
     return ranking.rank_contributions(weighted, ranking.initial_ranks(weighted))
 
 
@@ -228,7 +228,7 @@ RANK_CONTRIBUTIONS_SQL = (
 
 def rank_update(spark: SparkSession, tables_dir: str, damping: float = 0.9) -> DataFrame:
     """Ranks after one PageRank round."""
-    weighted = ranking.weighted_links(links(spark, tables_dir))
+    weighted = cut_lineage(ranking.weighted_links(links(spark, tables_dir)))
     return ranking.update_ranks(ranking.rank_contributions(weighted, ranking.initial_ranks(weighted)), damping)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from inkgraph.operators import cooccurrence, counts, index, tokens
 from inkgraph.session import cut_lineage, scratch_path, table
 from inkgraph.sources import sinks
-from inkgraph.sources.text import corpus_lines
+from inkgraph.sources.text import corpus_line_sizes, corpus_lines
 
 
 def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,6 +32,11 @@ def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_lines(table(spark, tables_dir, "text_lines"))
 
 
+def load_line_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitespace tokens per distinct corpus line, without shuffling the text."""
+    return corpus_line_sizes(table(spark, tables_dir, "text_lines"))
+
+
 def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return output_dir or scratch_path(spark, name)
 
@@ -146,7 +151,7 @@ NEIGHBOR_PAIRS_SQL = _PAIRS_SQL
 
 def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: ``line_count`` and whitespace ``token_count``."""
-    return counts.corpus_stats(load_lines(spark, tables_dir))
+    return counts.corpus_stats(load_line_sizes(spark, tables_dir))
 
 
 CORPUS_STATS_SQL = (
@@ -241,7 +246,7 @@ SPACE_WORD_COUNT_REPORT_SQL = WORD_COUNT_SPACE_SQL
 def bigram_totals_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row ``(bigram_count, line_count)``, also written as two labelled lines."""
     out = _out(spark, output_dir, "bigram_totals_report")
-    result = cut_lineage(counts.bigram_totals(load_lines(spark, tables_dir)))
+    result = cut_lineage(counts.bigram_totals(load_line_sizes(spark, tables_dir)))
     stacked = result.select(F.explode(F.array(
         F.struct(F.lit("bigrams").alias("k"), F.col("bigram_count").alias("v")),
         F.struct(F.lit("lines with a bigram").alias("k"), F.col("line_count").alias("v")),
@@ -314,7 +319,7 @@ DOCUMENT_CORPUS_STATS_SQL = (
 
 def document_bigram_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: adjacent pairs and lines holding one."""
-    return counts.document_bigram_totals(load_lines(spark, tables_dir))
+    return counts.document_bigram_totals(load_line_sizes(spark, tables_dir))
 
 
 DOCUMENT_BIGRAM_TOTALS_SQL = (
@@ -534,7 +539,7 @@ WORD_COUNT_WITH_LINE_TOTAL_SQL = WORD_COUNT_LINE_TOTAL_REPORT_SQL
 
 def bigram_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row ``(bigram_count, line_count)``, without writing files."""
-    return counts.bigram_totals(load_lines(spark, tables_dir))
+    return counts.bigram_totals(load_line_sizes(spark, tables_dir))
 
 
 BIGRAM_TOTALS_SQL = BIGRAM_TOTALS_REPORT_SQL

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkgraph.functions.tokenize import tokens
+
 
 def base_name(path: str | Column) -> Column:
     """Everything after the last ``/`` of a path."""
@@ -33,6 +35,17 @@ def corpus_lines(text_lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
     return lines.select("path", "byte_offset", base_name("path").alias("doc"), "line", *extra)
 
 
+def corpus_line_sizes(text_lines: DataFrame, mode: str = "whitespace") -> DataFrame:
+    """Tokens of each distinct non-NULL line: ``(path, byte_offset, doc, n_tokens)``.
+
+    Copies of a line are identical, so tokens are counted first and only the
+    numbers are shuffled to drop the copies.
+    """
+    n = F.size(tokens("line", mode)).cast("long").alias("n_tokens")
+    sizes = text_lines.where(F.col("line").isNotNull()).select("path", "byte_offset", n).distinct()
+    return sizes.withColumn("doc", base_name("path"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file or folder, blank lines included: ``(line)``."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")

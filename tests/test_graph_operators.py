@@ -198,10 +198,10 @@ def test_hot_source_is_spread_and_results_stay_exact(spark):
     final = {r.id: r.distance for r in search.converged_distances(graphs.search_start(g.nodes), g.edges, True).collect()}
     assert final == {v: best.get(v, (None,))[0] for v in final}
     ranks = {r.id: r.rank for r in ranking.pagerank(g.edges, 3).collect()}
-    plain = ranking.weighted_links(g.edges)
+    plain = ranking.weighted_links(g.edges).checkpoint()
     expected = ranking.initial_ranks(plain)
     for _ in range(3):
-        expected = ranking.update_ranks(ranking.rank_contributions(plain, expected))
+        expected = ranking.update_ranks(ranking.rank_contributions(plain, expected)).checkpoint()
     want = {r.id: r.rank for r in expected.collect()}
     assert set(ranks) == set(want) and all(abs(ranks[k] - want[k]) < 1e-12 for k in want)
 

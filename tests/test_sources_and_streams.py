@@ -51,3 +51,25 @@ def test_stream_totals_equal_batch(spark, scratch):
     lines = spark.createDataFrame(rows, line_stream.TEXT_LINES_SCHEMA).select("path", "byte_offset", "line").distinct()
     batch = counts.corpus_stats(lines).collect()[0]
     assert (stats.line_count, stats.token_count) == (batch.line_count, batch.token_count) == (30, 43)
+
+
+def test_update_of_one_word_leaves_other_buckets_alone(spark, scratch):
+    table = line_stream.BucketedTable(spark, os.path.join(scratch, "t"), ["word"], buckets=8)
+    rows = lambda pairs: spark.createDataFrame(pairs, "word string, count long")
+    table.upsert(rows([(f"w{i}", i) for i in range(60)]), 0)
+    before = table.bucket_folders()
+    table.upsert(rows([("w7", 100)]), 1)
+    after = table.bucket_folders()
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert {r.word: r["count"] for r in table.read().collect()} == {**{f"w{i}": i for i in range(60)}, "w7": 100}
+
+
+def test_streams_go_on_after_new_files_arrive(spark, scratch):
+    source, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    line = lambda path, at, text: (path, at, text, _ts(9), _ts(9, 5))
+    spark.createDataFrame([line("/c/a.txt", 0, "x y"), line("/c/b.txt", 0, "x")], line_stream.TEXT_LINES_SCHEMA).coalesce(1).write.parquet(source)
+    line_stream.inverted_index_stream(spark, source, out)
+    # The new file repeats a line that was already counted.
+    spark.createDataFrame([line("/c/a.txt", 0, "x y"), line("/c/b.txt", 2, "x z")], line_stream.TEXT_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    got = {r.word: [tuple(p) for p in r.postings] for r in line_stream.inverted_index_stream(spark, source, out).collect()}
+    assert got == {"x": [("a.txt", 1), ("b.txt", 2)], "y": [("a.txt", 1)], "z": [("b.txt", 1)]}

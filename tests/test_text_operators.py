@@ -137,3 +137,9 @@ def test_generators_plan_without_shuffle_or_python(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan
         assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+def test_approximate_distinct_counts(spark):
+    lines = lines_df(spark, [f"w{i} w{i + 1}" for i in range(3000)])
+    assert abs(sketches.approx_distinct_tokens(lines).first()[0] - 3001) < 0.05 * 3001
+    assert abs(sketches.approx_distinct_bigrams(lines).first()[0] - 3000) < 0.05 * 3000
