@@ -53,7 +53,7 @@ class PartVisitor:
         self.attachments: list[dict] = []
 
     def visit(self, part: dict) -> None:
-        getattr(self, f"visit_{part['kind']}", self.visit_unknown)(part)
+        getattr(self, f"visit_{part['kind'] or 'text'}", self.visit_unknown)(part)
 
     def visit_text(self, part: dict) -> None:
         self.pieces.append(escape(part["text"] or ""))
@@ -80,8 +80,9 @@ def format_turns(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
 
     ``loss_start`` and ``loss_end`` (code points in the segment) cover the
     content of assistant turns and are equal for others. A null role or text is
-    empty, a null or empty list of parts gives an empty turn. Repeated rows are
-    repeated turns. Other columns are ignored.
+    empty, a null or empty list of parts gives an empty turn. A null part is
+    skipped, and a part without a kind is text. Repeated rows are repeated
+    turns. Other columns are ignored.
     """
     keys = [turns.schema[conversation], turns.schema[turn]]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keys) + f", segment string, loss_start int, loss_end int, attachments {ATTACHMENTS}"
@@ -93,7 +94,8 @@ def format_turns(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
             for who, content in zip(batch.column(role).to_pylist(), batch.column(parts).to_pylist()):
                 visitor = PartVisitor()
                 for part in content or ():
-                    visitor.visit(part)
+                    if part is not None:
+                        visitor.visit(part)
                 body, head = "".join(visitor.pieces), TURN + escape(who or "") + BODY
                 segments.append(head + body + END)
                 starts.append(len(head))

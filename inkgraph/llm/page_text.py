@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,6 +39,8 @@ LABELS = frozenset(
 LABEL = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 BLOCK_STARTS = frozenset("p div ul ol li table section article header footer nav aside form h1 h2 h3 h4 h5 h6 pre blockquote main hr dl dt dd figure".split())
 
+DEEPEST = 400  # levels of a tree; texts further down become siblings there, so that walking it needs a bounded stack
+
 
 class Node:
     __slots__ = ("tag", "label", "boilerplate", "children", "text")
@@ -59,7 +62,7 @@ def parse(page: str) -> Node:
         m = TAG.search(page, at)
         end = m.start() if m else len(page)
         if end > at:
-            stack[-1].children.append(html.unescape(page[at:end]))
+            _add_text(stack, html.unescape(page[at:end]))
         if not m:
             break
         at = m.end()
@@ -74,7 +77,10 @@ def parse(page: str) -> Node:
         if tag in BLOCK_STARTS:
             _close(stack, ("li",) if tag == "li" else ("dt", "dd") if tag in ("dt", "dd") else (), ("p",))
         node = Node(tag, m[3])
-        stack[-1].children.append(node)
+        if len(stack) <= DEEPEST:
+            stack[-1].children.append(node)
+        else:
+            node.boilerplate |= stack[-1].boilerplate
         if tag in RAW:
             closing = RAW_END[tag].search(page, at)
             at = closing.start() if closing else len(page)
@@ -83,6 +89,16 @@ def parse(page: str) -> Node:
     return root
 
 
+def _add_text(stack: list[Node], text: str) -> None:
+    if len(stack) <= DEEPEST:
+        stack[-1].children.append(text)
+        return
+    piece = Node(stack[-1].tag)
+    piece.boilerplate = stack[-1].boilerplate
+    piece.children.append(text)
+    stack[DEEPEST - 1].children.append(piece)
+
+
 def _close(stack: list[Node], siblings: tuple[str, ...], always: tuple[str, ...]) -> None:
     """Close an open paragraph, or an open item of the same list, before a new block."""
     for i in range(len(stack) - 1, 0, -1):
@@ -121,7 +137,9 @@ def elements(node: Node) -> list[Node]:
 def match(a: Node, b: Node, pairs: list[tuple[Node, Node]]) -> int:
     """Simple tree matching: size of the largest order-preserving match of two trees with equal roots.
 
-    ``pairs`` gets the matched nodes.
+    ``pairs`` gets the matched nodes. Equal childless nodes at the start and end
+    of both lists of children always belong to a largest match, so long runs of
+    paragraphs cost linear time.
     """
     if a.label != b.label:
         return 0
@@ -129,6 +147,14 @@ def match(a: Node, b: Node, pairs: list[tuple[Node, Node]]) -> int:
     left, right = elements(a), elements(b)
     if not left or not right:
         return 1
+    same = 0
+    for end in (0, -1):
+        n, step = 0, 1 if end == 0 else -1
+        while n < min(len(left), len(right)) and _equal_leaves(left[end + n * step], right[end + n * step]):
+            pairs.append((left[end + n * step], right[end + n * step]))
+            n += 1
+        left, right = (left[n:], right[n:]) if end == 0 else (left[: len(left) - n], right[: len(right) - n])
+        same += n
     found: dict[tuple[int, int], tuple[int, list]] = {}
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i, x in enumerate(left):
@@ -147,7 +173,11 @@ def match(a: Node, b: Node, pairs: list[tuple[Node, Node]]) -> int:
             i -= 1
         else:
             j -= 1
-    return 1 + best[-1][-1]
+    return 1 + same + best[-1][-1]
+
+
+def _equal_leaves(a: Node, b: Node) -> bool:
+    return a.label == b.label and not elements(a) and not elements(b)
 
 
 def sections(root: Node) -> dict[str, Node]:
@@ -156,8 +186,9 @@ def sections(root: Node) -> dict[str, Node]:
     while queue:
         path, node = queue.pop()
         inner = [c for c in elements(node) if c.tag in SECTIONS]
+        labels = Counter(c.label for c in inner)
         for child in inner:
-            if sum(c.label == child.label for c in inner) == 1:
+            if labels[child.label] == 1:
                 found[f"{path}/{child.label}"] = child
                 queue.append((f"{path}/{child.label}", child))
     return found

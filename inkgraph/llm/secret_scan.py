@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,9 +37,14 @@ def find_candidates(text: str) -> list[dict]:
     found = [("assign", m.start(), m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", m.start(), m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", m.start(), m.end(), m[0]) for m in HEX.finditer(text)]
-    taken = sorted((start, end) for _, start, end, _ in found)
+    starts, reach = [], []  # spans by start, and how far any span up to there extends
+    for start, end in sorted((start, end) for _, start, end, _ in found):
+        starts.append(start)
+        reach.append(max(end, reach[-1]) if reach else end)
     for m in OPAQUE.finditer(text):
-        if all(c.search(m[0]) for c in CLASSES) and not any(a < m.end() and m.start() < b for a, b in taken):
+        before = bisect_left(starts, m.end())
+        overlaps = before > 0 and reach[before - 1] > m.start()
+        if not overlaps and all(c.search(m[0]) for c in CLASSES):
             found.append(("opaque", m.start(), m.end(), m[0]))
     found.sort(key=lambda x: (x[1], KINDS.index(x[0])))
     return [{"kind": k, "start": a, "end": b, "value_hash": hashlib.sha256(v.encode()).hexdigest()} for k, a, b, v in found]

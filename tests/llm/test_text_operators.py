@@ -173,6 +173,43 @@ def test_page_text_without_boilerplate(spark):
     assert got == {i: f"Title {i} First & bold {i} Second {i} line" for i in range(5)} | {5: "", 6: "", 7: "alone"}
 
 
+def test_deep_and_long_pages(spark):
+    deep = "<body><main>" + "<div>" * 3000 + "low<nav>menu</nav> end" + "</div>" * 3000 + "<p>after</main><footer>x</footer>"
+    long = lambda n, extra: "<body><main>" + extra + "".join(f"<h2>h{i}</h2><p>{n} {i}</p>" for i in range(4000)) + "</main><footer>same</footer>"
+    rows = [(0, "http://deep.example/", deep), (1, "http://deep.example/2", deep), (2, "http://long.example/", long("a", "")), (3, "http://long.example/2", long("b", "<ul><li>x</ul>"))]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == got[1] == "low end after"
+    assert got[2] == " ".join(f"h{i} a {i}" for i in range(4000))
+    assert got[3] == "x " + " ".join(f"h{i} b {i}" for i in range(4000))
+
+
+def test_matching_pairs_the_most_nodes():
+    def most(a, b):  # plain recursion over all order-preserving matches
+        def lists(x, y):
+            return max(lists(x[1:], y), lists(x, y[1:]), most(x[0], y[0]) + lists(x[1:], y[1:])) if x and y else 0
+        return 0 if a.label != b.label else 1 + lists(page_text.elements(a), page_text.elements(b))
+
+    chance = random.Random(4)
+
+    def tree(depth):
+        inner = "".join(tree(depth - 1) for _ in range(chance.randint(0, 4))) if depth else ""
+        return f"<{(tag := chance.choice(['div', 'section']))}>{inner}</{tag}>"
+
+    for _ in range(60):
+        a, b = (page_text.parse(f"<body>{tree(2)}{tree(1)}</body>") for _ in range(2))
+        pairs = []
+        assert page_text.match(a, b, pairs) == most(a, b) == len(pairs)
+
+
+def test_missing_chat_parts(spark):
+    # Made-up turns: no parts, a null part, a part without a kind.
+    turns = [(1, 0, "user", None), (1, 1, None, [None, (None, "a<|b", None, None)]), (1, 2, "assistant", [("image", None, None, None)])]
+    rows = spark.createDataFrame(turns, f"conv_id long, turn int, role string, parts {chat_format.PARTS}")
+    got = {r.turn: r for r in chat_format.format_turns(rows).collect()}
+    assert [chat_format.parse_segment(got[i].segment) for i in range(3)] == [("user", ""), ("", "a<|b"), ("assistant", "<|image|>")]
+    assert [(a.kind, a.ref, a.n_tokens) for a in got[2].attachments] == [("image", None, 0)]
+
+
 def test_learned_scores_on_held_out_documents(spark):
     from inkgraph.llm import quality_model, toxicity
 
