@@ -41,6 +41,8 @@ BLOCK_STARTS = frozenset("p div ul ol li table section article header footer nav
 
 DEEPEST = 400  # levels of a tree; texts further down become siblings there, so that walking it needs a bounded stack
 
+BROADCAST_BYTES = 16_000_000
+
 
 class Node:
     __slots__ = ("tag", "label", "boilerplate", "children", "text")
@@ -222,6 +224,12 @@ def content_slot(root: Node, slot: str | None) -> Node:
     return root
 
 
+def _for_join(per_host: DataFrame, column: str) -> DataFrame:
+    """A stored table of one row per host: sent to every task if measured small, so that pages stay where they are."""
+    size = per_host.agg(F.sum(F.coalesce(F.octet_length(column), F.lit(0)) + F.octet_length("host") + 64)).first()[0] or 0
+    return F.broadcast(per_host) if size <= BROADCAST_BYTES else per_host
+
+
 def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html", share: float = 0.95) -> DataFrame:
     """``key``, ``url`` and the main ``text`` of every row of ``pages``.
 
@@ -243,7 +251,7 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page
                     hosts.append(host), paths.append(path), chars.append(n)
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(chars, pa.int64())], ["host", "path", "n"])
 
-    votes = rows.join(reference, "host").mapInArrow(voted, "host string, path string, n long").groupBy("host", "path").agg(F.sum("n").alias("n"))
+    votes = rows.join(_for_join(reference, "reference"), "host").mapInArrow(voted, "host string, path string, n long").groupBy("host", "path").agg(F.sum("n").alias("n"))
     votes = votes.groupBy("host").agg(F.max("n").alias("most"), F.collect_list(F.struct("path", "n")).alias("paths"))
     deep = F.filter("paths", lambda p: (p.n > 0) & (p.n >= F.col("most") * share))
     slots = cut_lineage(votes.select("host", F.array_max(F.transform(deep, lambda p: F.struct(F.size(F.split(p.path, "/")), p.path))).getField("path").alias("slot")))
@@ -255,7 +263,7 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page
             yield pa.RecordBatch.from_arrays([batch.column(key), batch.column(url), pa.array(texts, pa.string())], [key, url, "text"])
 
     schema = f"`{key}` {pages.schema[key].dataType.simpleString()}, `{url}` string, text string"
-    return rows.join(slots, "host", "left").select(key, url, page, "slot").mapInArrow(extracted, schema)
+    return rows.join(_for_join(slots, "slot"), "host", "left").select(key, url, page, "slot").mapInArrow(extracted, schema)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
