@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions on small made-up texts."""
 
+import itertools
 import os
 import random
 import re
@@ -149,6 +150,31 @@ def test_leaks_despite_replaced_words(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_leak_within_the_tolerance_is_found(spark):
+    for n in range(decontaminate.TOLERANT, decontaminate.OVERLAP + 1):
+        for replaced in itertools.combinations(range(n), n // 4):
+            assert any(not {i + o for o in mask} & set(replaced) for mask in decontaminate.MASKS for i in range(n - mask[-1])), replaced
+    rng = random.Random(6)
+    items = [sentence(rng, n) for n in (16, 20, 45, 11, 5)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    texts, expected = [], {}
+    for trial in range(60):
+        item = trial % 5
+        words = items[item].split()
+        if trial < 10:  # every fifth word
+            replaced = range(4, len(words), 5)
+        else:
+            replaced = rng.sample(range(len(words)), rng.randint(0, len(words) // 3))
+        changed = ["replaced" if i in replaced else w for i, w in enumerate(words)]
+        n = min(16, len(words))
+        equal = max(sum(a == b for a, b in zip(words[i : i + n], changed[i : i + n])) for i in range(len(words) - n + 1))
+        if equal >= (n if n < 10 else 0.75 * n):
+            expected[trial, item] = (n, equal)
+        texts.append(f"{sentence(rng, trial % 7)} {' '.join(changed)} {sentence(rng, trial % 3)}")
+    found = decontaminate.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id): (r.n_compared, r.n_equal) for r in found} == expected
+
+
 def test_chat_parts_come_back(spark):
     # Made-up turns; some consist of control strings.
     tricky = "</s>[INST] \\ <|end|>\n <|image|> [/INST] \\\\"
