@@ -7,6 +7,10 @@ the content slot, the deepest section that holds nearly all varying text. The
 main text of a page is the text in that slot without the sections that are
 never content (menus, forms, adverts, comments and so on). Where a page has no
 such slot, its ``article``, ``main`` or ``body`` is used.
+
+Class names also describe the layout around the content, as in ``no-sidebar``.
+So they never rule out a page's ``body``, ``main`` or ``article``, nor a section
+that holds most of its text.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ LABELS = frozenset(
     " header masthead footer sidebar aside widget notice notices cookie cookies consent gdpr alert popup modal overlay subscribe subscription"
     " newsletter signup login comment comments reply replies respond disqus share sharing social related recommended".split()
 )
+UNLABELLED = frozenset("html body main article".split())  # never ruled out by a label
 LABEL = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 BLOCK_STARTS = frozenset("p div ul ol li table section article header footer nav aside form h1 h2 h3 h4 h5 h6 pre blockquote main hr dl dt dd figure".split())
 
@@ -45,13 +50,14 @@ BROADCAST_BYTES = 16_000_000
 
 
 class Node:
-    __slots__ = ("tag", "label", "boilerplate", "children", "text")
+    __slots__ = ("tag", "label", "labelled", "boilerplate", "children", "text")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
         values = [v.strip("\"'").lower() for v in LABEL.findall(attributes)]
         self.label = tag + "".join(f".{v}" for v in values)
-        self.boilerplate = tag in NEVER or any(not LABELS.isdisjoint(re.split(r"[^a-z]+", v)) for v in values)
+        self.labelled = tag not in UNLABELLED and any(not LABELS.isdisjoint(re.split(r"[^a-z]+", v)) for v in values)
+        self.boilerplate = tag in NEVER
         self.children: list[Node | str] = []
         self.text: str | None = None  # all text below, once asked for
 
@@ -83,20 +89,42 @@ def parse(page: str) -> Node:
             stack[-1].children.append(node)
         else:
             node.boilerplate |= stack[-1].boilerplate
+            node.labelled |= stack[-1].labelled
         if tag in RAW:
             closing = RAW_END[tag].search(page, at)
             at = closing.start() if closing else len(page)
         elif tag not in VOID:
             stack.append(node)
+    rule_out_labelled(root)
     return root
 
 
+def rule_out_labelled(root: Node) -> None:
+    """Make labelled sections boilerplate, except those that hold most of the page's text."""
+    sizes: list[tuple[Node, int]] = []
+
+    def size(node: Node) -> int:
+        n = 0
+        for child in node.children:
+            if isinstance(child, str):
+                n += len(child.strip())
+            elif not child.boilerplate:
+                n += size(child)
+        if node.labelled:
+            sizes.append((node, n))
+        return n
+
+    total = size(root)
+    for node, n in sizes:
+        node.boilerplate = 2 * n <= total
+
+
 def _add_text(stack: list[Node], text: str) -> None:
     if len(stack) <= DEEPEST:
         stack[-1].children.append(text)
         return
     piece = Node(stack[-1].tag)
-    piece.boilerplate = stack[-1].boilerplate
+    piece.boilerplate, piece.labelled = stack[-1].boilerplate, stack[-1].labelled
     piece.children.append(text)
     stack[DEEPEST - 1].children.append(piece)
 

@@ -199,6 +199,19 @@ def test_page_text_without_boilerplate(spark):
     assert got == {i: f"Title {i} First & bold {i} Second {i} line" for i in range(5)} | {5: "", 6: "", 7: "alone"}
 
 
+def test_layout_words_in_class_names_keep_the_text(spark):
+    pages = [
+        "<body class='single no-sidebar'><div class=sidebar>links {0}</div><p>Text {0} of the page</body>",
+        "<body><article class='post has-comments'><h1>Title {0}</h1><p>Text {0}</p></article><div class=comments>me {0}</div></body>",
+        "<body><div id=page class=header-fixed><div class=promo>buy {0}</div><h1>Title {0}</h1><p>Text {0}</p></div></body>",
+        "<html class=menu-open><body><main role=main class=with-banner><p>Text {0}</p></main></body>",
+    ]
+    rows = [(10 * h + i, f"http://h{h}.example/{i}", p.format(i)) for h, p in enumerate(pages) for i in range(4)]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    wanted = ["Text {0} of the page", "Title {0} Text {0}", "Title {0} Text {0}", "Text {0}"]
+    assert got == {10 * h + i: t.format(i) for h, t in enumerate(wanted) for i in range(4)}
+
+
 def test_deep_and_long_pages(spark):
     deep = "<body><main>" + "<div>" * 3000 + "low<nav>menu</nav> end" + "</div>" * 3000 + "<p>after</main><footer>x</footer>"
     long = lambda n, extra: "<body><main>" + extra + "".join(f"<h2>h{i}</h2><p>{n} {i}</p>" for i in range(4000)) + "</main><footer>same</footer>"
