@@ -4,9 +4,10 @@ Pages of one host share a template. Each page's tree is aligned with that of a
 reference page of its host by simple tree matching: matched nodes with equal
 text are template, the rest varies. Votes of all pages of the host then choose
 the content slot, the deepest section that holds nearly all varying text. The
-main text of a page is the text in that slot without the sections that are
-never content (menus, forms, adverts, comments and so on). Where a page has no
-such slot, its ``article``, ``main`` or ``body`` is used.
+main text of a page is the text of the article around that slot, title and lead
+included, without the sections that are never content (menus, forms, adverts,
+comments and so on) and without the blocks that most pages of the host repeat.
+Where a page has no such slot, its ``article``, ``main`` or ``body`` is used.
 
 Class names also describe the layout around the content, as in ``no-sidebar``.
 So they never rule out a page's ``body``, ``main`` or ``article``, nor a section
@@ -17,11 +18,13 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkgraph.llm.arrow_text import slices, texts_of
@@ -46,6 +49,8 @@ BLOCK_STARTS = frozenset("p div ul ol li table section article header footer nav
 
 DEEPEST = 400  # levels of a tree; texts further down become siblings there, so that walking it needs a bounded stack
 
+REPEATS = 2  # pages besides the reference that must repeat a block; one alone may share a heading by chance
+
 BROADCAST_BYTES = 16_000_000
 
 
@@ -56,7 +61,7 @@ class Node:
         self.tag = tag
         values = [v.strip("\"'").lower() for v in LABEL.findall(attributes)]
         self.label = tag + "".join(f".{v}" for v in values)
-        self.labelled = tag not in UNLABELLED and any(not LABELS.isdisjoint(re.split(r"[^a-z]+", v)) for v in values)
+        self.labelled = tag not in UNLABELLED and tag not in NEVER and any(not LABELS.isdisjoint(re.split(r"[^a-z]+", v)) for v in values)
         self.boilerplate = tag in NEVER
         self.children: list[Node | str] = []
         self.text: str | None = None  # all text below, once asked for
@@ -89,7 +94,7 @@ def parse(page: str) -> Node:
             stack[-1].children.append(node)
         else:
             node.boilerplate |= stack[-1].boilerplate
-            node.labelled |= stack[-1].labelled
+            node.labelled = not node.boilerplate and (node.labelled or stack[-1].labelled)
         if tag in RAW:
             closing = RAW_END[tag].search(page, at)
             at = closing.start() if closing else len(page)
@@ -108,7 +113,7 @@ def rule_out_labelled(root: Node) -> None:
         for child in node.children:
             if isinstance(child, str):
                 n += len(child.strip())
-            elif not child.boilerplate:
+            elif child.labelled or not child.boilerplate:
                 n += size(child)
         if node.labelled:
             sizes.append((node, n))
@@ -210,8 +215,8 @@ def _equal_leaves(a: Node, b: Node) -> bool:
     return a.label == b.label and not elements(a) and not elements(b)
 
 
-def sections(root: Node) -> dict[str, Node]:
-    """Single sections by path; a section repeated under one parent is a record, not a slot."""
+def sections(root: Node) -> dict[str, tuple[Node, str]]:
+    """Single sections and the path of the section around each, by path; a section repeated under one parent is a record, not a slot."""
     found, queue = {}, [("", root)]
     while queue:
         path, node = queue.pop()
@@ -219,16 +224,33 @@ def sections(root: Node) -> dict[str, Node]:
         labels = Counter(c.label for c in inner)
         for child in inner:
             if labels[child.label] == 1:
-                found[f"{path}/{child.label}"] = child
+                found[f"{path}/{child.label}"] = child, path
                 queue.append((f"{path}/{child.label}", child))
     return found
 
 
-def varying_sections(page: Node, reference: Node) -> list[tuple[str, int]]:
-    """(path, characters that differ from the reference) for each section of the page."""
+def blocks(root: Node) -> list[tuple[Node, int]]:
+    """All elements without inner elements, each with a hash of its place in the tree."""
+    found, queue = [], [(root, 0)]
+    while queue:
+        node, place = queue.pop()
+        inner = elements(node)
+        if inner:
+            queue.extend((c, zlib.crc32(c.label.encode(), place)) for c in inner)
+        else:
+            found.append((node, place))
+    return found
+
+
+def block_id(place: int, text: str) -> int:
+    return int.from_bytes(blake2b(f"{place} {text}".encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def compare(page: Node, reference: Node) -> tuple[list[tuple[str, int]], set[int]]:
+    """(path, characters that differ from the reference) for each section of the page, and the ids of its blocks that do not differ."""
     pairs: list[tuple[Node, Node]] = []
     match(page, reference, pairs)
-    constant = {id(a) for a, b in pairs if not elements(a) and main_text(a) == main_text(b)}
+    constant = {id(a): text for a, b in pairs if not elements(a) and (text := main_text(a)) == main_text(b)}
 
     def varying(node: Node) -> int:
         if id(node) in constant:
@@ -237,24 +259,48 @@ def varying_sections(page: Node, reference: Node) -> list[tuple[str, int]]:
         own = len(main_text(node)) if not inner else sum(len(c.strip()) for c in node.children if isinstance(c, str))
         return own + sum(map(varying, inner))
 
-    return [(path, varying(node)) for path, node in sections(page).items()]
+    same = {block_id(place, constant[id(node)]) for node, place in blocks(page) if constant.get(id(node))}
+    return [(path, varying(node)) for path, (node, _) in sections(page).items()], same
 
 
 def content_slot(root: Node, slot: str | None) -> Node:
-    """The section at a path, else the page's article, main or body, else the page."""
+    """The article around the section at a path, else the page's article, main or body, else the page."""
     found = sections(root)
     if slot in found:
-        return found[slot]
+        around, path = [], slot
+        while path:
+            node, path = found[path]
+            around.append(node)
+        articles = [node for node in around if node.tag == "article"]
+        # Without an article element, an article begins with its title.
+        return next(iter(articles), None) or next((node for node in around if node.tag == "main" or _has_title(node)), around[0])
     for tag in ("article", "main", "body"):
-        for path, node in found.items():
+        for node, _ in found.values():
             if node.tag == tag:
                 return node
     return root
 
 
-def _for_join(per_host: DataFrame, column: str) -> DataFrame:
+def _has_title(node: Node) -> bool:
+    return any(child.tag == "h1" or _has_title(child) for child in elements(node))
+
+
+def page_content(page: str, slot: str | None, template: frozenset[int]) -> str:
+    """Main text of a page, given its host's slot and the ids of the blocks that the host repeats."""
+    root = parse(page)
+    repeated = [node for node, place in blocks(root) if block_id(place, main_text(node)) in template] if template else []
+    if repeated:
+        for node in repeated:
+            node.boilerplate, node.labelled = True, False
+        rule_out_labelled(root)
+    text = main_text(content_slot(root, slot))
+    # A page of nothing but repeated blocks, such as one of many copies, keeps them.
+    return text if text or not repeated else page_content(page, slot, frozenset())
+
+
+def _for_join(per_host: DataFrame, n_bytes: Column) -> DataFrame:
     """A stored table of one row per host: sent to every task if measured small, so that pages stay where they are."""
-    size = per_host.agg(F.sum(F.coalesce(F.octet_length(column), F.lit(0)) + F.octet_length("host") + 64)).first()[0] or 0
+    size = per_host.agg(F.sum(F.coalesce(n_bytes, F.lit(0)) + F.octet_length("host") + 64)).first()[0] or 0
     return F.broadcast(per_host) if size <= BROADCAST_BYTES else per_host
 
 
@@ -271,27 +317,39 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees: dict[str, Node] = {}
         for batch in slices(batches, page):
-            hosts, paths, chars = [], [], []
+            counts: Counter[tuple[str, str | None, int | None]] = Counter()
             for host, text, sample in zip(*(texts_of(batch, c).to_pylist() for c in ("host", page, "reference"))):
                 if host not in trees:
                     trees = {host: parse(sample)} if len(trees) > 100 else trees | {host: parse(sample)}
-                for path, n in varying_sections(parse(text), trees[host]):
-                    hosts.append(host), paths.append(path), chars.append(n)
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(chars, pa.int64())], ["host", "path", "n"])
-
-    votes = rows.join(_for_join(reference, "reference"), "host").mapInArrow(voted, "host string, path string, n long").groupBy("host", "path").agg(F.sum("n").alias("n"))
-    votes = votes.groupBy("host").agg(F.max("n").alias("most"), F.collect_list(F.struct("path", "n")).alias("paths"))
+                varying, same = compare(parse(text), trees[host])
+                for path, n in varying:
+                    counts[host, path, None] += n
+                if text and text != sample:
+                    counts[host, None, None] += 1
+                    for block in same:
+                        counts[host, None, block] += 1
+            hosts, paths, ids = zip(*counts) if counts else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(ids, pa.int64()), pa.array(counts.values(), pa.int64())], ["host", "path", "block", "n"])
+
+    votes = rows.join(_for_join(reference, F.octet_length("reference")), "host").mapInArrow(voted, "host string, path string, block long, n long")
+    votes = votes.groupBy("host", "path", "block").agg(F.sum("n").alias("n"))
+    is_path, is_block = F.col("path").isNotNull(), F.col("block").isNotNull()
+    votes = votes.groupBy("host").agg(
+        F.max(F.when(is_path, F.col("n"))).alias("most"), F.collect_list(F.when(is_path, F.struct("path", "n"))).alias("paths"),
+        F.max(F.when(~is_path & ~is_block, F.col("n"))).alias("compared"), F.collect_list(F.when(is_block, F.struct("block", "n"))).alias("blocks"))
     deep = F.filter("paths", lambda p: (p.n > 0) & (p.n >= F.col("most") * share))
-    slots = cut_lineage(votes.select("host", F.array_max(F.transform(deep, lambda p: F.struct(F.size(F.split(p.path, "/")), p.path))).getField("path").alias("slot")))
+    slot = F.array_max(F.transform(deep, lambda p: F.struct(F.size(F.split(p.path, "/")), p.path))).getField("path")
+    template = F.filter("blocks", lambda b: (b.n >= REPEATS) & (2 * b.n > F.col("compared"))).getField("block")
+    slots = cut_lineage(votes.select("host", slot.alias("slot"), template.alias("template")))
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, page):
-            slot = batch.column("slot").to_pylist()
-            texts = [main_text(content_slot(parse(p), s)) for p, s in zip(texts_of(batch, page).to_pylist(), slot)]
+            slot, template = (batch.column(c).to_pylist() for c in ("slot", "template"))
+            texts = [page_content(p, s, frozenset(t or ())) for p, s, t in zip(texts_of(batch, page).to_pylist(), slot, template)]
             yield pa.RecordBatch.from_arrays([batch.column(key), batch.column(url), pa.array(texts, pa.string())], [key, url, "text"])
 
     schema = f"`{key}` {pages.schema[key].dataType.simpleString()}, `{url}` string, text string"
-    return rows.join(_for_join(slots, "slot"), "host", "left").select(key, url, page, "slot").mapInArrow(extracted, schema)
+    return rows.join(_for_join(slots, F.coalesce(F.octet_length("slot"), F.lit(0)) + 8 * F.size("template")), "host", "left").select(key, url, page, "slot", "template").mapInArrow(extracted, schema)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

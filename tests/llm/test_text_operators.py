@@ -212,6 +212,19 @@ def test_layout_words_in_class_names_keep_the_text(spark):
     assert got == {10 * h + i: t.format(i) for h, t in enumerate(wanted) for i in range(4)}
 
 
+def test_title_and_lead_stay_and_repeated_notices_go(spark):
+    body = "<div class=body><p>Read our terms before use.</p>" + "<p>Long text {0} of the page</p>" * 40 + "</div>"
+    pages = [
+        "<body><p>Site</p><article><h1>Title {0}</h1><p>Lead {0}</p>" + body + "</article><p>seen {0}</p></body>",
+        "<body><div class=page><div class=post><h1>Title {0}</h1><p>Lead {0}</p>" + body + "</div><p>seen {0}</p></div></body>",
+    ]
+    rows = [(10 * h + i, f"http://h{h}.example/{i}", p.format(i)) for h, p in enumerate(pages) for i in range(6)]
+    rows += [(100 + i, "http://copies.example/", "<article><p>same text</p></article>" + " " * i) for i in range(5)]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    wanted = {10 * h + i: f"Title {i} Lead {i}" + f" Long text {i} of the page" * 40 for h in range(2) for i in range(6)}
+    assert got == wanted | {100 + i: "same text" for i in range(5)}
+
+
 def test_deep_and_long_pages(spark):
     deep = "<body><main>" + "<div>" * 3000 + "low<nav>menu</nav> end" + "</div>" * 3000 + "<p>after</main><footer>x</footer>"
     long = lambda n, extra: "<body><main>" + extra + "".join(f"<h2>h{i}</h2><p>{n} {i}</p>" for i in range(4000)) + "</main><footer>same</footer>"
