@@ -45,6 +45,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     all words; those under ``SHORTEST`` words, empty and null ones never match.
     Repeated rows give one result.
     """
+    best = _leaks(docs, benchmark, key, text, item, item_text).groupBy("key", "item").agg(F.max("best").alias("best"))
+    return best.select(F.col("key").alias(key), F.col("item").alias(item), (-F.col("best.before")).cast("long").alias("word"), F.col("best.n").cast("long").alias("n_compared"), F.col("best.equal").cast("long").alias("n_equal"))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item: str = "item_id", item_text: str = "text") -> DataFrame:
+    """(key, text_hash, item, best) of every stretch that counts as a leak."""
     items = benchmark.select(F.col(item).alias("item"), words_of(item_text).alias("item_words")).where(f"size(item_words) >= {SHORTEST}").distinct()
     items = cut_lineage(items)
     seeds = items.select("item", F.posexplode(_seeds("item_words")).alias("at", "seed"))
@@ -72,15 +78,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     stretches = "transform(sequence(first, last), i -> struct(length(replace(substr(same, cast(i - first + 1 as int), n), '0', '')) as equal, -i - shift as before, n))"
     # As an argument, the comparison is evaluated once for all stretches.
     found = found.select("key", "text_hash", "item", F.expr(f"transform(array({same}), same -> array_max({stretches}))[0]").alias("best"))
-    found = found.where(f"100 * best.equal >= if(best.n < {TOLERANT}, 100, {AGREE_PERCENT}) * best.n")
-    best = found.groupBy("key", "item").agg(F.max("best").alias("best"))
-    return best.select(F.col("key").alias(key), F.col("item").alias(item), (-F.col("best.before")).cast("long").alias("word"), F.col("best.n").cast("long").alias("n_compared"), F.col("best.equal").cast("long").alias("n_equal"))
+    return found.where(f"100 * best.equal >= if(best.n < {TOLERANT}, 100, {AGREE_PERCENT}) * best.n")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose key has no leak, with all columns."""
-    gone = cut_lineage(find_leaks(docs, benchmark, key, text).select(F.col(key).alias("_gone")).distinct())
-    return docs.join(gone, F.col(f"`{key}`") == F.col("_gone"), "left_anti")
+    """The rows of ``docs`` whose text has no leak, with all columns; keys may be null or shared by different texts."""
+    gone = cut_lineage(_leaks(docs, benchmark, key, text).select(F.col("key").alias("_key"), F.col("text_hash").alias("_text")).distinct())
+    return docs.join(gone, F.col(f"`{key}`").eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_text")), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

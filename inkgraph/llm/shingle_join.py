@@ -161,15 +161,19 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text")
     take part, and a component of only such rows has a null id.
     """
     sketches = cut_lineage(_sketches(docs, key, text))
+    joined = sketches.select(key, "set_a", "set_b", "n_shingles").join(_labels(sketches, docs, key, text), ["set_a", "set_b"], "left")
+    return joined.select(key, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(key)).alias("component_id"))
+
+
+def _labels(sketches: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(set_a, set_b, root, component_id) of every shingle set; root tells components apart whose smallest keys are equal."""
     classes = sketches.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(
         F.min(key).alias("first_key"), F.min(F.struct("text_a", "text_b", "keys")).alias("sample"))
     classes = cut_lineage(classes.select("set_a", "set_b", F.xxhash64("set_a", "set_b", "n_shingles").alias("class"), "first_key", "sample.*"))
     found = _class_components(classes, docs, text)
     roots = classes.join(found, "class", "left").withColumn("root", F.coalesce("root", "class"))
     smallest = roots.groupBy("root").agg(F.min("first_key").alias("component_id"))
-    labels = cut_lineage(roots.select("set_a", "set_b", "root").join(smallest, "root").drop("root"))
-    joined = sketches.select(key, "set_a", "set_b", "n_shingles").join(labels, ["set_a", "set_b"], "left")
-    return joined.select(key, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col(key)).alias("component_id"))
+    return cut_lineage(roots.select("set_a", "set_b", "root").join(smallest, "root"))
 
 
 def _class_components(classes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
@@ -209,15 +213,25 @@ def _open_pairs(star: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each component, the one with the smallest key; all columns are kept.
+    """One row of each component, with the smallest key; all columns are kept.
 
-    Of repeated rows with that key one stays. Documents without words all stay.
+    A null key comes after all others. Different texts may share a key: each
+    stays or goes with its own component. Of rows with equal key and text one
+    stays. Rows without words all stay.
     """
-    found = similar_components(docs, key, text)
-    columns = docs.columns
-    gone = found.where(f"n_shingles > 0 and `{key}` != component_id").select(F.col(key).alias("_gone")).distinct()
-    kept = docs.join(gone, F.col(f"`{key}`") == F.col("_gone"), "left_anti")
-    return kept.select(*[f"`{c}`" for c in columns])
+    sketches = cut_lineage(_sketches(docs, key, text))
+    labels = _labels(sketches, docs, key, text).select("set_a", "set_b", "root")
+    rows = sketches.where("n_shingles > 0").groupBy(F.col(key).alias("_key"), F.col("text_a").alias("_text"), "set_a", "set_b").agg(F.count(F.lit(1)).alias("n"))
+    rows = cut_lineage(rows.join(labels, ["set_a", "set_b"]).select("root", F.struct(F.col("_key").isNull().alias("missing"), "_key", "_text").alias("row"), "n"))
+    groups = rows.groupBy("root").agg(F.min("row").alias("first"), F.sum("n").alias("total")).where("total > 1")
+    rows = cut_lineage(rows.join(groups, "root").select("row._key", "row._text", (F.col("row") != F.col("first")).alias("gone"), "n"))
+    same = F.col(f"`{key}`").eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_text"))
+    kept = docs.join(rows.where("gone").select("_key", "_text"), same, "left_anti")
+    repeated = rows.where("not gone and n > 1").select("_key", "_text")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, same, "left_semi").withColumn("_text", F.xxhash64(text)).dropDuplicates([key, "_text"]).drop("_text")
+        kept = kept.join(repeated, same, "left_anti").union(once)
+    return kept.select(*[f"`{c}`" for c in docs.columns])
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

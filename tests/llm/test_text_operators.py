@@ -135,6 +135,18 @@ def test_near_duplicates_against_all_pairs(spark):
     assert shingle_join.similar_components(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_text_stays_despite_null_and_shared_keys(spark):
+    rng = random.Random(8)
+    a, b, c, d, e = (sentence(rng, 40) for _ in range(5))
+    rows = [(1, a), (1, a), (1, a), (None, a), (2, b), (3, b), (3, c), (None, d), (None, d), (1, e), (4, e), (5, None), (5, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    wanted = [(1, a), (2, b), (3, c), (None, d), (1, e), (5, None), (5, None), (None, "")]
+    assert Counter(map(tuple, shingle_join.drop_near_duplicates(docs).collect())) == Counter(wanted)
+    benchmark = spark.createDataFrame([(0, d), (1, a)], "item_id long, text string")
+    clean = [r for r in rows if r[1] not in (a, d)]
+    assert Counter(map(tuple, decontaminate.drop_leaks(docs, benchmark).collect())) == Counter(clean)
+
+
 def test_leaks_despite_replaced_words(spark):
     rng = random.Random(5)
     items = [sentence(rng, n) for n in (12, 30, 55)]
