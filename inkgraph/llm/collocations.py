@@ -25,7 +25,7 @@ from inkgraph.operators.skew import shuffle_partitions
 from inkgraph.session import cut_lineage, table
 
 KINDS = byte_classes(gaps=b" \t", breaks=b".,;:!?\n\v\f\r")
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 5_000_000
 MIN_COUNT = 10
 ABSORB_PERCENT = 50
 TOP = 2000
@@ -34,10 +34,11 @@ NO_LANGUAGE = "und"
 
 
 def _slice_counts(texts: pa.Array, langs: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Counts of one slice per language, in prefix order: lang, context, word, n.
+    """Counts of one slice per language, in prefix order: context, word, n.
 
-    The context '' counts all words, a context of one word its occurrences, and
-    one of two words theirs by the word that follows in the phrase (null: none).
+    A context is a language, a tab and up to two words. Without words it counts all
+    words, with one word its occurrences, and with two theirs by the word that
+    follows in the phrase (null: none).
     """
     found = phrase_words(texts, KINDS)
     coded = langs.dictionary_encode()
@@ -63,18 +64,18 @@ def _slice_counts(texts: pa.Array, langs: pa.Array) -> Iterator[pa.RecordBatch]:
         follows = pa.array(last - 1, mask=last == 0)
         word = pa.concat_arrays([pa.nulls(1 + len(seen), pa.string()), found.vocabulary.take(follows)])
         counts = np.concatenate([[words.sum()], words[seen], n])
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts)), contexts, word, pa.array(counts)], ["lang", "context", "word", "n"])
+        yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise(lang, contexts, "\t"), word, pa.array(counts)], ["context", "word", "n"])
 
 
 def count_stream(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """(lang, context, word, n) of every slice of ``docs``."""
+    """(context, word, n) of every slice of ``docs``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
             yield from _slice_counts(texts_of(batch, "text"), batch.column("lang"))
 
-    rows = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"))
-    return rows.mapInArrow(counted, "lang string, context string, word string, n long")
+    rows = docs.select(F.col(text).alias("text"), F.url_encode(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE))).alias("lang"))
+    return rows.mapInArrow(counted, "context string, word string, n long")
 
 
 def frequent_contexts(stream: DataFrame, min_count: int) -> DataFrame:
@@ -82,11 +83,12 @@ def frequent_contexts(stream: DataFrame, min_count: int) -> DataFrame:
 
     The row of the empty context, a language's number of words, always stays.
     """
-    together = stream.repartition(shuffle_partitions(stream), "lang", "context")
-    each = together.groupBy("lang", "context", "word").agg(F.sum("n").alias("n"))
+    together = stream.repartition(shuffle_partitions(stream), "context")
+    each = together.groupBy("context", "word").agg(F.sum("n").alias("n"))
     frequent = F.when(F.col("word").isNotNull() & (F.col("n") >= min_count), F.struct("word", "n"))
-    whole = each.groupBy("lang", "context").agg(F.sum("n").alias("n"), F.collect_list(frequent).alias("next"))
-    return whole.where((F.col("n") >= min_count) | (F.col("context") == ""))
+    whole = each.groupBy("context").agg(F.sum("n").alias("n"), F.collect_list(frequent).alias("next"))
+    whole = whole.where((F.col("n") >= min_count) | F.col("context").endswith("\t"))
+    return whole.select(F.url_decode(F.substring_index("context", "\t", 1)).alias("lang"), F.substring_index("context", "\t", -1).alias("context"), "n", "next")
 
 
 def _merge(stream: DataFrame, counts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:

@@ -49,7 +49,7 @@ def plain_collocations(rows, min_count, top):
 
 @pytest.mark.parametrize("top", [7, 2000])
 def test_collocations_equal_plain_counts(spark, top):
-    rows = [(t, [None, "en", "de"][i % 3], i) for i, t in enumerate(ODD + texts(1, 150))]
+    rows = [(t, [None, "en", "de a/\t"][i % 3], i) for i, t in enumerate(ODD + texts(1, 150))]
     docs = spark.createDataFrame(rows + rows[:30], "text string, lang string, word int").repartition(5)
     got = sorted(map(tuple, collocations.find_collocations(docs, top=top).collect()))
     want = plain_collocations([r[:2] for r in rows + rows[:30]], collocations.MIN_COUNT, top)
