@@ -53,10 +53,7 @@ def search_edges(edges: DataFrame, weighted: bool) -> PreparedEdges:
 
     Parallel edges only matter through their cheapest weight. Without
     weights every edge costs 1. Edges with a NULL endpoint or weight are
-    ignored. A source holding more than an average partition's share of the
-    edges has them spread over several salt buckets, so no task carries a
-    hub's whole adjacency. The edges are checkpointed with their hash
-    partitioning.
+    ignored.
     """
     valid = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     if weighted:
@@ -64,7 +61,17 @@ def search_edges(edges: DataFrame, weighted: bool) -> PreparedEdges:
         flat = valid.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
     else:
         flat = valid.select("src", "dst").distinct().withColumn("weight", F.lit(1).cast("long"))
-    flat = cut_lineage(flat)
+    return spread_edges(flat)
+
+
+def spread_edges(edges: DataFrame) -> PreparedEdges:
+    """Edges ``(src, dst, ...)`` stored where rows of their sources can meet them.
+
+    A source holding more than an average partition's share of the edges has
+    them spread over several salt buckets, so no task carries a hub's whole
+    adjacency. The edges are checkpointed with their hash partitioning.
+    """
+    flat = cut_lineage(edges)
     hot = cut_lineage(hot_keys(flat, "src", shuffle_partitions(flat)))
     if hot.isEmpty():
         partitioned = flat.repartition("src").sortWithinPartitions("src")
@@ -74,8 +81,8 @@ def search_edges(edges: DataFrame, weighted: bool) -> PreparedEdges:
     return PreparedEdges(cut_lineage_partitioned(partitioned), hot, True)
 
 
-def _frontier_offers(frontier: DataFrame, prepared: PreparedEdges) -> DataFrame:
-    """Join frontier rows ``(src, ...)`` to their out-edges, repeating hot sources per salt."""
+def along_edges(frontier: DataFrame, prepared: PreparedEdges) -> DataFrame:
+    """Join rows ``(src, ...)`` to their out-edges, repeating hot sources per salt."""
     if not prepared.salted:
         return frontier.join(prepared.edges, "src")
     spread = repeat_for_salts(frontier, "src", prepared.hot)
@@ -132,7 +139,7 @@ def search_round(state: DataFrame, edges: PreparedEdges, reopen: bool) -> DataFr
     """One round over a state partitioned by id and edges from :func:`search_edges`."""
     frontier = state.where(F.col("color") == "GRAY").select(F.col("id").alias("src"), F.col("distance").alias("_d"))
     offers = (
-        _frontier_offers(frontier, edges)
+        along_edges(frontier, edges)
         .select(F.col("dst").alias("id"), (F.col("_d") + F.col("weight")).alias("_offer"))
         .groupBy("id")
         .agg(F.min("_offer").alias("_offer"))
@@ -235,7 +242,7 @@ def nearest_source(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.col("id").alias("src"), F.col("distance").alias("_d"), F.col("source").alias("_s")
         )
         offers = (
-            _frontier_offers(frontier, prepared)
+            along_edges(frontier, prepared)
             .select(F.col("dst").alias("id"), F.struct((F.col("_d") + F.col("weight")).alias("d"), F.col("_s").alias("s")).alias("_o"))
             .groupBy("id")
             .agg(F.min("_o").alias("_o"))
@@ -260,3 +267,32 @@ def nearest_source(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def hop_distance_histogram(distances: DataFrame) -> DataFrame:
     """``(distance, nodes)``: nodes per final distance, NULL for unreached."""
     return distances.groupBy("distance").agg(F.count(F.lit(1)).alias("nodes"))
+
+
+def cheapest_routes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, distance, hops, previous)`` of every node that a route from a GRAY source reaches.
+
+    The best routes of a node are the shortest and, among those, the ones with
+    the fewest edges; ``previous`` is the smallest node right before it on any of
+    them, NULL for a source that is its own best route. Since each step adds an
+    edge, a cycle of weight 0 never improves a label, and following ``previous``
+    always ends at a source. Edges of negative weight are ignored.
+    """
+    prepared = search_edges(edges.where(F.col("weight") >= 0), weighted=True)
+    start = F.struct(F.col("distance"), F.lit(0).cast("long").alias("hops"))
+    is_source = (F.col("color") == "GRAY") & F.col("distance").isNotNull()
+    state = nodes.select("id", F.when(is_source, start).alias("best"), is_source.alias("changed"))
+    state = cut_lineage_partitioned(state.repartition("id").sortWithinPartitions("id"))
+    step = F.struct((F.col("best.distance") + F.col("weight")).alias("distance"), (F.col("best.hops") + 1).alias("hops"))
+    while not state.where("changed").isEmpty():
+        frontier = state.where("changed").select(F.col("id").alias("src"), "best")
+        offers = along_edges(frontier, prepared).groupBy(F.col("dst").alias("id")).agg(F.min(step).alias("offer"))
+        better = F.col("offer").isNotNull() & (F.col("best").isNull() | (F.col("offer") < F.col("best")))
+        state = cut_lineage_partitioned(
+            state.join(offers, "id", "left").select("id", F.when(better, F.col("offer")).otherwise(F.col("best")).alias("best"), better.alias("changed"))
+        )
+    reached = state.where(F.col("best").isNotNull())
+    last = F.struct(step.alias("best"), F.col("src").alias("previous"))
+    before = along_edges(reached.select(F.col("id").alias("src"), "best"), prepared).groupBy(F.col("dst").alias("id")).agg(F.min(last).alias("last"))
+    on_route = (F.col("best.hops") > 0) & (F.col("last.best") == F.col("best"))
+    return reached.join(before, "id", "left").select("id", "best.distance", "best.hops", F.when(on_route, F.col("last.previous")).alias("previous"))

@@ -310,7 +310,7 @@ def _search_job(
     _quarantine(records.malformed, f"{out}/malformed")
     if resume_dir is None:
         g = graphs.build_graph(cut_lineage(records.valid))
-        nodes, first = graphs.search_start(g.nodes), 0
+        nodes, first = graphs.search_start(g.nodes) if weighted else g.nodes, 0
     else:
         saved = graph_io.read_weighted_graph(spark, resume_dir) if weighted else graph_io.read_graph(spark, resume_dir)
         g = graphs.build_graph(cut_lineage(saved.valid))
@@ -493,7 +493,7 @@ MERGE_NODE_STATES_SQL = (
 def bfs(spark: SparkSession, tables_dir: str, iterations: int = 4) -> DataFrame:
     """Breadth-first search over the unweighted records for ``iterations`` rounds."""
     g = _hop_graph(spark, tables_dir)
-    return search.bfs(graphs.search_start(g.nodes), g.edges, iterations)
+    return search.bfs(g.nodes, g.edges, iterations)
 
 
 BFS_SQL = BFS_SEARCH_JOB_SQL
