@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkgraph.operators import cooccurrence, counts, index, tokens
+from inkgraph.operators import phrases as position_index
 from inkgraph.session import cut_lineage, scratch_path, table
 from inkgraph.sources import sinks
 from inkgraph.sources.text import corpus_line_sizes, corpus_lines
@@ -232,6 +233,21 @@ def word_count_descending_report(spark: SparkSession, tables_dir: str, output_di
 WORD_COUNT_DESCENDING_REPORT_SQL = WORD_COUNT_SQL
 
 
+def phrase_search(spark: SparkSession, tables_dir: str, phrases: tuple[str, ...] = ("of the", "said the", "the and of"), output_dir: str | None = None) -> DataFrame:
+    """Places of the given phrases, answered from a positional index written to ``output_dir``."""
+    out = _out(spark, output_dir, "phrase_search")
+    position_index.write_position_index(load_lines(spark, tables_dir), out)
+    return position_index.find_phrases(spark, out, phrases)
+
+
+PHRASE_SEARCH_SQL = (
+    f"WITH t AS (SELECT path, byte_offset, {_SPACE_TOKENS_SQL} AS t FROM ({LINES_SQL})), "
+    "p AS (SELECT phrase, string_split(phrase, ' ') AS w FROM (SELECT unnest(['of the', 'said the', 'the and of']) AS phrase)), "
+    "s AS (SELECT path, byte_offset, t, unnest(range(len(t))) AS pos FROM t) "
+    "SELECT phrase, path, byte_offset, pos::INTEGER AS pos FROM s JOIN p ON t[pos + 1] = w[1] AND t[pos + 1:pos + len(w)] = w"
+)
+
+
 def space_word_count_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Single-space word counts written as ``(word,count)`` tuples."""
     out = _out(spark, output_dir, "space_word_count_report")
