@@ -9,9 +9,11 @@ included, without the sections that are never content (menus, forms, adverts,
 comments and so on) and without the blocks that most pages of the host repeat.
 Where a page has no such slot, its ``article``, ``main`` or ``body`` is used.
 
-Class names also describe the layout around the content, as in ``no-sidebar``.
-So they never rule out a page's ``body``, ``main`` or ``article``, nor a section
-that holds most of its text.
+Class names also describe the layout around the content, as in ``no-sidebar``,
+and some sites wrap a whole page in a ``form``. So neither ever rules out a page's
+``body``, ``main`` or ``article``, nor a section that holds most of its text. The
+``header`` of an article holds its title and lead and is part of it. A heading that
+many pages repeat stays where the text under it differs from page to page.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>]|\Z)", re.IGNORECASE) for tag in R
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 SECTIONS = frozenset("html body div main article section td table tbody tr center".split())
-NEVER = frozenset("head nav header footer aside form button select option dialog menu template svg object canvas audio video".split()) | frozenset(RAW)
+NEVER = frozenset("head nav header footer aside button select option dialog menu template svg object canvas audio video".split()) | frozenset(RAW)
 # Words in a class, id or role that name sections outside the main text.
 LABELS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs"
@@ -44,11 +46,15 @@ LABELS = frozenset(
     " newsletter signup login comment comments reply replies respond disqus share sharing social related recommended".split()
 )
 UNLABELLED = frozenset("html body main article".split())  # never ruled out by a label
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt th caption legend figcaption".split())
+NUMBER = re.compile(r"\d+")
 LABEL = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 BLOCK_STARTS = frozenset("p div ul ol li table section article header footer nav aside form h1 h2 h3 h4 h5 h6 pre blockquote main hr dl dt dd figure".split())
 
 DEEPEST = 400  # levels of a tree; texts further down become siblings there, so that walking it needs a bounded stack
 
+STRETCH = 100  # children matched at once; longer lists are matched stretch by stretch
+
 REPEATS = 2  # pages besides the reference that must repeat a block; one alone may share a heading by chance
 
 BROADCAST_BYTES = 16_000_000
@@ -60,8 +66,9 @@ class Node:
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
         values = [v.strip("\"'").lower() for v in LABEL.findall(attributes)]
-        self.label = tag + "".join(f".{v}" for v in values)
-        self.labelled = tag not in UNLABELLED and tag not in NEVER and any(not LABELS.isdisjoint(re.split(r"[^a-z]+", v)) for v in values)
+        # Numbers in a class or id count items or pages and say nothing about the template.
+        self.label = tag + "".join(f".{NUMBER.sub('0', v)}" for v in values)
+        self.labelled = tag == "form" or tag not in UNLABELLED and tag not in NEVER and any(not LABELS.isdisjoint(re.split(r"[^a-z]+", v)) for v in values)
         self.boilerplate = tag in NEVER
         self.children: list[Node | str] = []
         self.text: str | None = None  # all text below, once asked for
@@ -90,6 +97,8 @@ def parse(page: str) -> Node:
         if tag in BLOCK_STARTS:
             _close(stack, ("li",) if tag == "li" else ("dt", "dd") if tag in ("dt", "dd") else (), ("p",))
         node = Node(tag, m[3])
+        if tag == "header" and any(outer.tag == "article" for outer in stack):
+            node.boilerplate = False
         if len(stack) <= DEEPEST:
             stack[-1].children.append(node)
         else:
@@ -174,7 +183,9 @@ def match(a: Node, b: Node, pairs: list[tuple[Node, Node]]) -> int:
 
     ``pairs`` gets the matched nodes. Equal childless nodes at the start and end
     of both lists of children always belong to a largest match, so long runs of
-    paragraphs cost linear time.
+    paragraphs cost linear time. Where long lists differ in between, they are cut
+    into stretches at the same shares of their lengths and these are matched in
+    turn, which also costs linear time but may leave out pairs across the cuts.
     """
     if a.label != b.label:
         return 0
@@ -190,6 +201,15 @@ def match(a: Node, b: Node, pairs: list[tuple[Node, Node]]) -> int:
             n += 1
         left, right = (left[n:], right[n:]) if end == 0 else (left[: len(left) - n], right[: len(right) - n])
         same += n
+    parts = -(-max(len(left), len(right)) // STRETCH)
+    for k in range(parts):
+        x, y = (side[len(side) * k // parts : len(side) * (k + 1) // parts] for side in (left, right))
+        same += _match_lists(x, y, pairs)
+    return 1 + same
+
+
+def _match_lists(left: list[Node], right: list[Node], pairs: list[tuple[Node, Node]]) -> int:
+    """Size of the largest order-preserving match of two lists of trees."""
     found: dict[tuple[int, int], tuple[int, list]] = {}
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i, x in enumerate(left):
@@ -208,7 +228,7 @@ def match(a: Node, b: Node, pairs: list[tuple[Node, Node]]) -> int:
             i -= 1
         else:
             j -= 1
-    return 1 + same + best[-1][-1]
+    return best[-1][-1]
 
 
 def _equal_leaves(a: Node, b: Node) -> bool:
@@ -285,10 +305,21 @@ def _has_title(node: Node) -> bool:
     return any(child.tag == "h1" or _has_title(child) for child in elements(node))
 
 
+def _without_headings(root: Node, repeated: list[Node]) -> list[Node]:
+    """``repeated`` without the headings that stand right before something that is not."""
+    same, kept, queue = set(map(id, repeated)), set(), [root] if repeated else []
+    while queue:
+        inner = elements(queue.pop())
+        kept.update(id(x) for x, y in zip(inner, inner[1:]) if x.tag in HEADINGS and id(x) in same and id(y) not in same)
+        queue.extend(inner)
+    return [node for node in repeated if id(node) not in kept]
+
+
 def page_content(page: str, slot: str | None, template: frozenset[int]) -> str:
     """Main text of a page, given its host's slot and the ids of the blocks that the host repeats."""
     root = parse(page)
     repeated = [node for node, place in blocks(root) if block_id(place, main_text(node)) in template] if template else []
+    repeated = _without_headings(root, repeated)
     if repeated:
         for node in repeated:
             node.boilerplate, node.labelled = True, False
@@ -332,15 +363,14 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", page
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(ids, pa.int64()), pa.array(counts.values(), pa.int64())], ["host", "path", "block", "n"])
 
     votes = rows.join(_for_join(reference, F.octet_length("reference")), "host").mapInArrow(voted, "host string, path string, block long, n long")
-    votes = votes.groupBy("host", "path", "block").agg(F.sum("n").alias("n"))
+    votes = cut_lineage(votes.groupBy("host", "path", "block").agg(F.sum("n").alias("n")))
     is_path, is_block = F.col("path").isNotNull(), F.col("block").isNotNull()
-    votes = votes.groupBy("host").agg(
-        F.max(F.when(is_path, F.col("n"))).alias("most"), F.collect_list(F.when(is_path, F.struct("path", "n"))).alias("paths"),
-        F.max(F.when(~is_path & ~is_block, F.col("n"))).alias("compared"), F.collect_list(F.when(is_block, F.struct("block", "n"))).alias("blocks"))
-    deep = F.filter("paths", lambda p: (p.n > 0) & (p.n >= F.col("most") * share))
-    slot = F.array_max(F.transform(deep, lambda p: F.struct(F.size(F.split(p.path, "/")), p.path))).getField("path")
-    template = F.filter("blocks", lambda b: (b.n >= REPEATS) & (2 * b.n > F.col("compared"))).getField("block")
-    slots = cut_lineage(votes.select("host", slot.alias("slot"), template.alias("template")))
+    totals = votes.groupBy("host").agg(F.max(F.when(is_path, F.col("n"))).alias("most"), F.max(F.when(~is_path & ~is_block, F.col("n"))).alias("compared"))
+    # What most pages share fits in a page, so only that is gathered per host.
+    slot = F.when(is_path & (F.col("n") > 0) & (F.col("n") >= F.col("most") * share), F.struct(F.size(F.split("path", "/")), "path"))
+    template = F.when(is_block & (F.col("n") >= REPEATS) & (2 * F.col("n") > F.col("compared")), F.col("block"))
+    chosen = votes.join(totals, "host").groupBy("host").agg(F.max(slot).getField("path").alias("slot"), F.collect_list(template).alias("template"))
+    slots = cut_lineage(chosen)
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, page):

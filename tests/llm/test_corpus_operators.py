@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -237,6 +238,27 @@ def test_title_and_lead_stay_and_repeated_notices_go(spark):
     assert got == wanted | {100 + i: "same text" for i in range(5)}
 
 
+def test_all_text_of_an_article_stays(spark):
+    pages = [
+        "<body><form id=aspnetForm><nav>menu {0}</nav><h1>Title {0}</h1><p>Text {0} of the page</p><form>mail</form></form></body>",
+        "<body><article><h1>Dish {0}</h1><h2>Ingredients</h2><p>egg {0}</p><h2>Method</h2><p>stir {0}</p></article></body>",
+        "<body><header>Site</header><article><header class=entry-header><h1>Title {0}</h1><p>Lead {0}</p></header><p>Long text {0}</p></article></body>",
+        "<body><article id='post-{0}' class='post post-{0}'><h1>Title {0}</h1>" + "<p>Text {0} of the page</p>" * 30 + "</article><p>Seen {0} times</p></body>",
+    ]
+    rows = [(10 * h + i, f"http://h{h}.example/{i}", p.format(i)) for h, p in enumerate(pages) for i in range(6)]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    wanted = ["Title {0} Text {0} of the page", "Dish {0} Ingredients egg {0} Method stir {0}", "Title {0} Lead {0} Long text {0}", "Title {0}" + " Text {0} of the page" * 30]
+    assert got == {10 * h + i: t.format(i) for h, t in enumerate(wanted) for i in range(6)}
+
+
+def test_long_lists_of_unequal_blocks_match_in_linear_time():
+    rng = random.Random(9)
+    page = lambda: page_text.parse("<body>" + "".join(f"<{(t := rng.choice(['p', 'h2', 'ul', 'pre']))}>{rng.random()}</{t}>" for _ in range(5000)) + "<p>same</p><h3>x</h3></body>")
+    start, pairs = time.process_time(), []
+    assert page_text.match(page(), page(), pairs) == len(pairs) > 2000
+    assert time.process_time() - start < 10
+
+
 def test_deep_and_long_pages(spark):
     deep = "<body><main>" + "<div>" * 3000 + "low<nav>menu</nav> end" + "</div>" * 3000 + "<p>after</main><footer>x</footer>"
     long = lambda n, extra: "<body><main>" + extra + "".join(f"<h2>h{i}</h2><p>{n} {i}</p>" for i in range(4000)) + "</main><footer>same</footer>"
