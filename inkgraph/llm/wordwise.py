@@ -70,19 +70,28 @@ class WordwiseTokenizer:
 
     def _fresh(self, pieces: list[str]) -> list[bytes]:
         stems = [p.rstrip(MARKS) for p in pieces]
-        plain = [s.lstrip(" ").isalpha() for s in stems] if self.keeps_spaces else [s.isalpha() for s in stems]
+        plain = [s.lstrip(" ").isalpha() for s in stems]
         words = iter(self._merge([s for s, ok in zip(stems, plain) if ok]) if any(plain) else ())
         rest = iter(self._whole([p for p, ok in zip(pieces, plain) if not ok]))
         made = [next(words) if ok else next(rest) for ok in plain]
         for i, (piece, stem, ok) in enumerate(zip(pieces, stems, plain)):
             if ok and len(piece) > len(stem):
-                tail = piece[len(stem) :]
-                if tail not in self.tails:
-                    self.tails = {} if len(self.tails) > 10_000 else self.tails
-                    self.tails[tail] = self._whole([tail])[0]
-                made[i] += self.tails[tail]
+                made[i] += self._tail(piece[len(stem) :])
         return made
 
+    def _fresh_words(self, words: list[str]) -> list[bytes]:
+        """Ids of pieces without marks after them, A-Z in lower case, for a tokenizer that drops spaces."""
+        merge = self.model.tokenize
+        simple = [w.isascii() and w.isalpha() for w in words]
+        rest = iter(self._fresh([w for w, ok in zip(words, simple) if not ok]))
+        return [array("I", [t.id for t in merge(w)]).tobytes() if ok else next(rest) for w, ok in zip(words, simple)]
+
+    def _tail(self, marks: str) -> bytes:
+        if marks not in self.tails:
+            self.tails = {} if len(self.tails) > 10_000 else self.tails
+            self.tails[marks] = self._whole([marks])[0]
+        return self.tails[marks]
+
     def _pieces(self, pieces: list[str]) -> list[bytes]:
         if len(self.young) > CACHED_PIECES:
             self.young, self.old = {}, self.young
@@ -91,13 +100,33 @@ class WordwiseTokenizer:
         missing = [pieces[i] for i in holes]
         again = list(map(self.old.get, missing))
         fresh = [p for p, ids in zip(missing, again) if ids is None]
-        made = iter(self._fresh(fresh))
+        made = iter(self._fresh(fresh) if self.keeps_spaces else self._fresh_words(fresh))
         again = [next(made) if ids is None else ids for ids in again]
         self.young.update(zip(missing, again))
         for i, ids in zip(holes, again):
             found[i] = ids
         return found
 
+    def _words_and_marks(self, pieces: pa.Array) -> tuple[list[bytes], np.ndarray]:
+        """Ids of the pieces of a tokenizer that drops spaces: blobs, and per piece the place of its word and of the marks after it.
+
+        Such a tokenizer gives a word the same ids in any case and before any
+        mark, so far fewer words than pieces have to be encoded.
+        """
+        stems = pc.ascii_rtrim(pieces, characters=MARKS)
+        plain = pc.utf8_is_alpha(stems)
+        words = pc.if_else(plain, pc.ascii_lower(stems), pieces).dictionary_encode()
+        left = pc.subtract(pc.binary_length(pieces), pc.binary_length(stems)).to_numpy(zero_copy_only=False)
+        left = np.where(plain.to_numpy(zero_copy_only=False), left, 0)
+        ends = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset + 1 : pieces.offset + len(pieces) + 1]
+        bounds = np.concatenate([[0], np.cumsum(left)]).astype(np.int32)
+        places = np.arange(bounds[-1]) + np.repeat(ends - left - bounds[:-1], left)
+        data = np.frombuffer(pieces.buffers()[2] or b"", np.uint8)[places]
+        marks = pa.StringArray.from_buffers(len(pieces), pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+        blobs = self._pieces(words.dictionary.to_pylist())
+        places = [words.indices.to_numpy(zero_copy_only=False), marks.indices.to_numpy(zero_copy_only=False) + len(blobs)]
+        return blobs + list(map(self._tail, marks.dictionary.to_pylist())), np.stack(places, axis=1)
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order as ``uint32``, and the number of ids of each text.
 
@@ -112,14 +141,16 @@ class WordwiseTokenizer:
         sizes = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = parts.flatten().dictionary_encode()
         codes = coded.indices.to_numpy(zero_copy_only=False).copy()
-        pieces = coded.dictionary.to_pylist()
+        if not self.keeps_spaces:
+            blobs, places = self._words_and_marks(coded.dictionary)
+            codes, sizes = places[codes].ravel(), 2 * sizes
         firsts = np.cumsum(sizes) - sizes
         if self.keeps_spaces:
+            pieces = coded.dictionary.to_pylist()
             # The first piece of a text has no space before it, the others do.
             opening, place = np.unique(codes[firsts], return_inverse=True)
             codes[firsts] = len(pieces) + place
-            pieces = [" " + p for p in pieces] + [pieces[i] for i in opening]
-        blobs = self._pieces(pieces)
+            blobs = self._pieces([" " + p for p in pieces] + [pieces[i] for i in opening])
         if whole.any():
             rows = np.flatnonzero(whole)
             codes[firsts[rows]] = len(blobs) + np.arange(len(rows))
