@@ -53,15 +53,13 @@ def test_stream_totals_equal_batch(spark, scratch):
     assert (stats.line_count, stats.token_count) == (batch.line_count, batch.token_count) == (30, 43)
 
 
-def test_update_of_one_word_leaves_other_buckets_alone(spark, scratch):
-    table = line_stream.BucketedTable(spark, os.path.join(scratch, "t"), ["word"], buckets=8)
+def test_newest_row_of_a_key_counts_even_if_a_batch_is_repeated(spark, scratch):
+    table = os.path.join(scratch, "t")
     rows = lambda pairs: spark.createDataFrame(pairs, "word string, count long")
-    table.upsert(rows([(f"w{i}", i) for i in range(60)]), 0)
-    before = table.bucket_folders()
-    table.upsert(rows([("w7", 100)]), 1)
-    after = table.bucket_folders()
-    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
-    assert {r.word: r["count"] for r in table.read().collect()} == {**{f"w{i}": i for i in range(60)}, "w7": 100}
+    assert line_stream.current_rows(rows([]), ["word"], table).collect() == []
+    for batch, pairs in ((0, [("a", 1), ("b", 2)]), (1, [("a", 5)]), (1, [("a", 5)]), (2, [("c", 1)])):
+        line_stream.append_changes(rows(pairs), batch, table)
+    assert {tuple(r) for r in line_stream.current_rows(rows([]), ["word"], table).collect()} == {("a", 5), ("b", 2), ("c", 1)}
 
 
 def test_streams_go_on_after_new_files_arrive(spark, scratch):
