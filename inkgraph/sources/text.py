@@ -51,22 +51,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
-def read_lines_with_file(spark: SparkSession, path: str) -> DataFrame:
+def read_lines_with_file(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
     """Lines with their file: ``(path, doc, line)``.
 
     ``doc`` is the URL-decoded base name of the file, so equal names in
-    different folders are one document.
+    different folders are one document. With ``in_parts``, every document is a
+    folder of part files, as Spark writes a large text, and ``doc`` is the
+    folder's name; of ``doc=tale.txt`` only the value counts.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),
     )
-    return raw.select(
-        _url_decoded(F.col("file_path")).alias("path"),
-        _url_decoded(F.col("file_name")).alias("doc"),
-        "line",
-    )
+    name = _url_decoded(F.col("file_name"))
+    if in_parts:  # Spark itself escapes some characters in the folders of partition values
+        name = _url_decoded(_url_decoded(F.regexp_extract("file_path", "([^/=]*=)?([^/]*)/[^/]*$", 2)))
+    return raw.select(_url_decoded(F.col("file_path")).alias("path"), name.alias("doc"), "line")
 
 
 def _url_decoded(name: Column) -> Column:
