@@ -7,12 +7,14 @@ learned vectors, together with the same for the words' shapes (case, digits and
 marks). A two-layer network scores it, and a temperature fitted on rows held
 back from training turns the output into a probability.
 
-Vectors and network are fitted on at most ``max_rows`` labelled documents,
-chosen by hash; every document is scored on its whole text.
+The vectors are summed over all documents. The network is fitted on at most
+``max_rows`` labelled ones, chosen by hash; every document is scored on its whole
+text.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +30,7 @@ from inkgraph.session import cut_lineage, table
 SLOTS = 1 << 14  # words share a slot by hash; shapes have as many slots of their own
 SIZE = 32
 REACH = 2
+BLOCKS = 16  # parts in which the sums of all tasks are added up
 
 
 def random_vectors() -> np.ndarray:
@@ -140,18 +143,39 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     return cut_lineage(found.dropDuplicates([key]).select("text", "label"))
 
 
-def fit(sample: DataFrame) -> tuple[np.ndarray, TwoLayerNetwork]:
-    """Word vectors and network from (text, label) rows."""
+def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """Learned vector of every slot, from the words of all ``docs``.
+
+    Each task sends one table of sums, whatever its share of the corpus, and each
+    part of these tables is added up in a task of its own.
+    """
+    part_rows = 2 * SLOTS // BLOCKS
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2 * SLOTS, SIZE), np.float32)
         for batch in slices(batches, "text"):
-            total += context_sums(split_words(batch.column("text")))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+            total += context_sums(split_words(texts_of(batch, "text")))
+        parts = [zlib.compress(part.tobytes(), 1) for part in np.split(total, BLOCKS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(parts, pa.binary())], ["block", "sums"])
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, sums in zip(batch.column("block").to_pylist(), batch.column("sums")):
+                part = np.frombuffer(zlib.decompress(sums.as_py()), np.float32)
+                totals[block] = totals.get(block, np.zeros(len(part))) + part
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["block", "sums"])
+
+    parts = docs.select(F.col(f"`{text}`").alias("text")).mapInArrow(summed, "block int, sums binary")
+    vectors = np.zeros((BLOCKS, part_rows, SIZE))
+    for row in parts.repartition(BLOCKS, "block").mapInArrow(added, "block int, sums binary").collect():
+        vectors[row.block] = np.frombuffer(row.sums).reshape(part_rows, SIZE)
+    vectors = vectors.reshape(2 * SLOTS, SIZE)
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)).astype(np.float32)
+
 
-    parts = sample.select("text").repartition(4).mapInArrow(summed, "sums binary").collect()
-    vectors = sum((np.frombuffer(r.sums, np.float32).reshape(2 * SLOTS, SIZE) for r in parts), np.zeros((2 * SLOTS, SIZE), np.float32))
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+def fit(sample: DataFrame, vectors: np.ndarray) -> TwoLayerNetwork:
+    """The network for (text, label) rows."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -163,7 +187,7 @@ def fit(sample: DataFrame) -> tuple[np.ndarray, TwoLayerNetwork]:
     if not rows:
         rows = [{"features": np.zeros(2 * SIZE + 2, np.float32).tobytes(), "label": k} for k in (0, 1)]
     features = np.stack([np.frombuffer(r["features"], np.float32) for r in rows])
-    return vectors, TwoLayerNetwork(features, np.array([r["label"] for r in rows]))
+    return TwoLayerNetwork(features, np.array([r["label"] for r in rows]))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "quality", key: str = "doc_id", text: str = "text", max_rows: int = 12_000) -> DataFrame:
@@ -173,7 +197,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, usable: Column, label: str
     are learned. Null texts count as empty; both get a score. Without any
     labels the score says nothing but stays within 0 and 1.
     """
-    vectors, network = fit(labelled_sample(docs, labels, label, usable, max_rows, key, text))
+    vectors = word_vectors(docs, text)
+    network = fit(labelled_sample(docs, labels, label, usable, max_rows, key, text), vectors)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text, LARGE_SLICE_BYTES):

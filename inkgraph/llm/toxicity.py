@@ -29,7 +29,7 @@ from inkgraph.llm.arrow_text import LARGE_SLICE_BYTES, hash_words, slices, split
 from inkgraph.llm.quality_model import labelled_sample
 from inkgraph.session import table
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 INPUT, HIDDEN = 8, 8
 TRIGRAMS = 1 << 12
 MIN_DOCUMENTS = 4

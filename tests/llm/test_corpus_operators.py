@@ -317,3 +317,14 @@ def test_learned_scores_on_held_out_documents(spark):
         right = [(r.score >= 0.5) == bool(labels[r.doc_id][kind]) for r in rows if r.doc_id < 400 and r.doc_id % 5 == 0]
         assert sum(right) > 0.95 * len(right)
         assert score(docs, table.limit(0), F.lit(True)).count() == docs.count()
+
+
+def test_word_vectors_are_learned_from_all_documents(spark):
+    from inkgraph.llm import quality_model
+
+    docs = documents(spark, ODD + [sentence(random.Random(i), 40) for i in range(30)])
+    texts = pa.array([r.text or "" for r in docs.collect()])
+    sums = quality_model.context_sums(quality_model.split_words(texts))
+    want = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-6)
+    assert np.allclose(quality_model.word_vectors(docs.repartition(6)), want, atol=1e-6)
+    assert not quality_model.word_vectors(docs.limit(0)).any()
