@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -22,3 +22,9 @@ def make_room(df: DataFrame, *added: str) -> DataFrame:
         if name.lower() in wanted:
             names[i] = free_name([*names, *added], name)
     return df.toDF(*names)
+
+
+def filtered_aside(docs: DataFrame, used: Iterable[str], columns: Iterable[str], work: Callable[..., DataFrame]) -> DataFrame:
+    """``work(docs, *columns)``, which keeps all columns, with those that clash with ``used`` under other names meanwhile."""
+    named = make_room(docs, *used)
+    return work(named, *[named.columns[docs.columns.index(c)] for c in columns]).toDF(*docs.columns)

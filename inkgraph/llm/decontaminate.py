@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkgraph.llm.columns import filtered_aside
 from inkgraph.session import cut_lineage, table
 
 # Offsets of the words that count. However a quarter of the words is replaced in a
@@ -84,7 +85,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item: str
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text has no leak, with all columns; keys may be null or shared by different texts."""
     gone = cut_lineage(_leaks(docs, benchmark, key, text).select(F.col("key").alias("_key"), F.col("text_hash").alias("_text")).distinct())
-    return docs.join(gone, F.col(f"`{key}`").eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_text")), "left_anti")
+
+    def kept(rows: DataFrame, key: str, text: str) -> DataFrame:
+        return rows.join(gone, F.col(f"`{key}`").eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_text")), "left_anti")
+
+    return filtered_aside(docs, gone.columns, (key, text), kept)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from inkgraph.llm.arrow_text import slices, split_words, texts_of, window_hashes
+from inkgraph.llm.columns import free_name
 from inkgraph.session import table
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper_words", "n_shouts", "n_stutters")
@@ -129,18 +130,18 @@ def rule_ledger(docs: DataFrame, text: str = "text", ledger: str = "ledger") ->
 
 def apply_policy(docs: DataFrame, policy: str, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that a policy version keeps, with their columns unchanged."""
-    entry = "_rule_ledger"
+    entry = free_name(docs.columns, "rule_ledger")
     return rule_ledger(docs, text, entry).where(~rejects(policy, F.col(f"{entry}.failed_rules"))).drop(entry)
 
 
-def ablations(ledger: DataFrame, policy: str) -> DataFrame:
+def ablations(rows: DataFrame, policy: str, ledger: str = "ledger") -> DataFrame:
     """Per rule of a policy: documents failing it, and documents that only it rejects.
 
     Reads the stored bits alone. One row per rule, also for an empty ledger.
     """
     mask, names = policy_mask(policy), list(RULES)
-    failed = F.col("ledger.failed_rules").bitwiseAND(F.lit(mask))
-    counts = ledger.agg(*[
+    failed = F.col(f"`{ledger}`.failed_rules").bitwiseAND(F.lit(mask))
+    counts = rows.agg(*[
         F.struct(
             F.lit(rule).alias("rule"),
             F.count(F.when(failed.bitwiseAND(F.lit(1 << names.index(rule))) != 0, 1)).alias("n_failed"),

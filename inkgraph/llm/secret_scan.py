@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from inkgraph.llm.arrow_text import slices, texts_of
+from inkgraph.llm.columns import filtered_aside, make_room
 from inkgraph.operators.skew import hot_keys, repeat_for_salts, salt_rows, shuffle_partitions
 from inkgraph.session import cut_lineage, table
 
@@ -57,12 +58,13 @@ def scan_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_id"
     ``live``: true if at most ``max_owners`` owners have the value. Spans of
     kind ``opaque`` are kept only if live. A null text has no spans; null
     repositories and owners each count as one. Repeated rows each keep their
-    own entry but count once in the frequencies. ``docs`` must not have a
-    column named ``secrets``. With ``keep_text=False`` the text column is left
+    own entry but count once in the frequencies. A column of ``docs`` named
+    ``secrets`` gets an underscore. With ``keep_text=False`` the text column is left
     out, and the job stores no texts between its steps.
     """
-    if "secrets" in docs.columns:
-        raise ValueError("the documents already have a column 'secrets'")
+    named = make_room(docs, "secrets")
+    text, repository, owner = (named.columns[docs.columns.index(c)] for c in (text, repository, owner))
+    docs = named
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value_hash", pa.string())]))
@@ -106,6 +108,10 @@ def redact_secrets(docs: DataFrame, text: str = "text", repository: str = "doc_i
     Overlapping spans are replaced as one. All rows and columns stay; texts
     without spans, and null texts, are unchanged.
     """
+    return filtered_aside(docs, ["secrets"], (text, repository, owner), lambda rows, *columns: _redacted(rows, *columns, max_owners))
+
+
+def _redacted(docs: DataFrame, text: str, repository: str, owner: str, max_owners: int) -> DataFrame:
     found = scan_secrets(docs, text, repository, owner, max_owners)
     step = """aggregate(secrets, struct(0L as at, '' as done),
       (s, x) -> struct(greatest(s.at, x.end) as at,

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkgraph.llm.arrow_text import hash_words, slices, split_words, texts_of, window_hashes
+from inkgraph.llm.columns import filtered_aside
 from inkgraph.session import cut_lineage, table
 
 SHINGLE = 5
@@ -219,6 +220,10 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     stays or goes with its own component. Of rows with equal key and text one
     stays. Rows without words all stay.
     """
+    return filtered_aside(docs, ("_key", "_text"), (key, text), _one_of_each)
+
+
+def _one_of_each(docs: DataFrame, key: str, text: str) -> DataFrame:
     sketches = cut_lineage(_sketches(docs, key, text))
     labels = _labels(sketches, docs, key, text).select("set_a", "set_b", "root")
     rows = sketches.where("n_shingles > 0").groupBy(F.col(key).alias("_key"), F.col("text_a").alias("_text"), "set_a", "set_b").agg(F.count(F.lit(1)).alias("n"))

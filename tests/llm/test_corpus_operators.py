@@ -328,3 +328,20 @@ def test_word_vectors_are_learned_from_all_documents(spark):
     want = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-6)
     assert np.allclose(quality_model.word_vectors(docs.repartition(6)), want, atol=1e-6)
     assert not quality_model.word_vectors(docs.limit(0)).any()
+
+
+def test_columns_with_names_used_inside_stay(spark):
+    texts = ODD + [sentence(random.Random(i // 2), 40) for i in range(8)] + ["x " + "password = abcdef12 " + sentence(random.Random(50), 30)]
+    docs = documents(spark, texts).selectExpr("*", "1 as _key", "2 as _text", "3 as secrets", "4 as rule_ledger", "5 as Shard")
+    bench = spark.createDataFrame([("b", sentence(random.Random(1), 40))], "item_id string, text string")
+    steps = [lambda d: quality_rules.apply_policy(d, "base"), shingle_join.drop_near_duplicates, lambda d: decontaminate.drop_leaks(d, bench), secret_scan.redact_secrets]
+    for step in steps:
+        found = step(docs)
+        rows = found.collect()
+        assert found.columns == docs.columns and rows
+        assert all((r._key, r._text, r.secrets, r.rule_ledger, r.Shard) == (1, 2, 3, 4, 5) for r in rows)
+        none = step(docs.limit(0))
+        assert none.columns == docs.columns and none.collect() == []
+    assert any("secret]" in (r.text or "") for r in rows)
+    assert secret_scan.scan_secrets(docs).columns[-1] == "secrets"
+    assert quality_rules.ablations(quality_rules.rule_ledger(docs, ledger="x"), "base", "x").count() == len(quality_rules.POLICIES["base"])
