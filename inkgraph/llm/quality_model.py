@@ -54,19 +54,19 @@ def word_slots(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def context_sums(words: Words) -> np.ndarray:
     """Per slot, the sum of the random vectors of neighbouring words and shapes."""
-    sums, index, owner = np.zeros((2 * SLOTS, SIZE), np.float32), random_vectors(), words.text_of
+    index, owner = random_vectors(), words.text_of
+    columns = np.argsort(index == 0, axis=1, kind="stable")[:, :4]  # where the signs of a slot stand
+    signs = np.take_along_axis(index, columns, axis=1)
+    sums = np.zeros(2 * SLOTS * SIZE)
     for slots in word_slots(words.vocabulary):
         at = slots[words.codes]
-        order = np.argsort(at, kind="stable")
-        around = np.zeros((len(at), SIZE), np.float32)
         for step in range(1, REACH + 1):
-            same = (owner[step:] == owner[:-step])[:, None]
-            around[step:] += index[at[:-step]] * same
-            around[:-step] += index[at[step:]] * same
-        if len(at):
-            starts = np.flatnonzero(np.diff(at[order], prepend=-1))
-            sums[at[order][starts]] += np.add.reduceat(around[order], starts)
-    return sums
+            same = owner[step:] == owner[:-step]
+            left, right = at[:-step][same], at[step:][same]
+            for word, other in ((left, right), (right, left)):
+                for k in range(4):
+                    sums += np.bincount(word * SIZE + columns[other, k], weights=signs[other, k], minlength=len(sums))
+    return sums.reshape(-1, SIZE).astype(np.float32)
 
 
 def document_vectors(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -153,7 +153,7 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2 * SLOTS, SIZE), np.float32)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", LARGE_SLICE_BYTES):
             total += context_sums(split_words(texts_of(batch, "text")))
         parts = [zlib.compress(part.tobytes(), 1) for part in np.split(total, BLOCKS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(parts, pa.binary())], ["block", "sums"])

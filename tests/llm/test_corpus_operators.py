@@ -325,6 +325,13 @@ def test_word_vectors_are_learned_from_all_documents(spark):
     docs = documents(spark, ODD + [sentence(random.Random(i), 40) for i in range(30)])
     texts = pa.array([r.text or "" for r in docs.collect()])
     sums = quality_model.context_sums(quality_model.split_words(texts))
+    words, plain, index = quality_model.split_words(texts), np.zeros_like(sums), quality_model.random_vectors()
+    for slots in quality_model.word_slots(words.vocabulary):
+        at = slots[words.codes]
+        for i, j in itertools.product(range(len(at)), (-2, -1, 1, 2)):
+            if 0 <= i + j < len(at) and words.text_of[i] == words.text_of[i + j]:
+                plain[at[i]] += index[at[i + j]]
+    assert (plain == sums).all()
     want = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-6)
     assert np.allclose(quality_model.word_vectors(docs.repartition(6)), want, atol=1e-6)
     assert not quality_model.word_vectors(docs.limit(0)).any()
