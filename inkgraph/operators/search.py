@@ -24,7 +24,7 @@ search) only unreached nodes join the frontier.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -222,6 +222,17 @@ def converged_distances(nodes: DataFrame, edges: DataFrame, weighted: bool) -> D
     )
 
 
+def distances_from(edges: DataFrame, starts: Iterable[str]) -> DataFrame:
+    """``(id, distance, color)``: links from the nearest of ``starts`` to every node of ``edges``.
+
+    Starts that no edge names are ignored.
+    """
+    ids = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    is_start = F.col("id").isin(list(starts))
+    nodes = ids.select("id", F.when(is_start, F.lit(0)).cast("long").alias("distance"), F.when(is_start, F.lit("GRAY")).otherwise(F.lit("WHITE")).alias("color"))
+    return converged_distances(nodes, edges, weighted=False)
+
+
 def nearest_source(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each reached node, the closest GRAY source and its distance.
 

@@ -17,6 +17,8 @@ The ``*_SQL`` constants state results in DuckDB SQL over the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -281,6 +283,30 @@ def pagerank_to_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.pagerank(links(spark, tables_dir), None)
 
 
+def pagerank_normalised(spark: SparkSession, tables_dir: str, iterations: int = 10) -> DataFrame:
+    """Textbook PageRank, whose ranks add up to 1, after ten rounds."""
+    return ranking.normalised_pagerank(links(spark, tables_dir), iterations)
+
+
+def _normalised_sql(rounds: int) -> str:
+    steps = [
+        f"l AS (SELECT src, dst, (count(*) OVER (PARTITION BY src))::DOUBLE AS out FROM ({_DISTINCT_LINKS_SQL}))",
+        "p AS (SELECT src AS id FROM l UNION SELECT dst FROM l)",
+        "n AS (SELECT count(*)::DOUBLE AS n FROM p)",
+        "r0 AS (SELECT id, 1 / n AS rank FROM p, n)",
+    ]
+    for r in range(1, rounds + 1):
+        steps.append(
+            f"r{r} AS MATERIALIZED (SELECT p.id, 0.1::DOUBLE / n + 0.9::DOUBLE * (coalesce(c.rank, 0) + d.rank / n) AS rank FROM p CROSS JOIN n "
+            f"CROSS JOIN (SELECT coalesce(sum(rank), 0) AS rank FROM r{r - 1} WHERE id NOT IN (SELECT src FROM l)) d "
+            f"LEFT JOIN (SELECT dst, sum(rank / out) AS rank FROM r{r - 1} JOIN l ON src = id GROUP BY dst) c ON c.dst = p.id)"
+        )
+    return f"WITH {', '.join(steps)} SELECT id, rank FROM r{rounds}"
+
+
+PAGERANK_NORMALISED_SQL = _normalised_sql(10)
+
+
 def top_ranked_pages(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` highest-ranked pages after ten rounds."""
     return ranking.top_ranked(ranking.pagerank(links(spark, tables_dir), 10), k)
@@ -365,6 +391,29 @@ def search_history(spark: SparkSession, tables_dir: str, output_dir: str | None
     return history
 
 
+def search_history_resume(spark: SparkSession, tables_dir: str, output_dir: str | None = None, saved_round: int = 2, iterations: int = 4) -> DataFrame:
+    """States of the weighted search after ``saved_round``, continued from that round's folder alone.
+
+    The same rounds of an uninterrupted run are compared with them. Rows that only one
+    of the two runs has go to ``<output_dir>/differences``, which is empty if resuming is safe.
+    """
+    out = _out(spark, output_dir, "search_history_resume")
+    shortest_paths_job(spark, tables_dir, f"{out}/saved", saved_round)
+    saved = graph_io.read_weighted_graph(spark, f"{out}/saved/round_{saved_round:03d}")
+    g = graphs.build_graph(cut_lineage(saved.valid))
+    later = search.search_history(g.nodes, g.edges, iterations - saved_round).where("iteration > 0")
+    resumed = cut_lineage(later.withColumn("iteration", F.col("iteration") + saved_round))
+    whole = search_history(spark, tables_dir, f"{out}/whole", iterations).where(F.col("iteration") > saved_round)
+    only = [a.exceptAll(b).withColumn("run", F.lit(run)) for a, b, run in ((resumed, whole, "resumed"), (whole, resumed, "whole"))]
+    only[0].unionByName(only[1]).write.parquet(f"{out}/differences")
+    return resumed
+
+
+def link_search_from_pages(spark: SparkSession, tables_dir: str, start_pages: Sequence[str] = ("hub-00", "hub-01")) -> DataFrame:
+    """Hop distance of every page of the link graph from the nearest of ``start_pages``."""
+    return search.distances_from(cut_lineage(links(spark, tables_dir).distinct()), start_pages)
+
+
 def bfs_to_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final hop distances from the GRAY sources of the unweighted graph."""
     g = _hop_graph(spark, tables_dir)
@@ -444,11 +493,17 @@ def _converged_sql(edges_sql: str, states_sql: str) -> str:
 
 SEARCH_HISTORY_SQL = _rounds_sql(_WEIGHTED_EDGES_SQL, _WEIGHTED_STATES_SQL, 4)
 SHORTEST_PATHS_JOB_SQL = f"SELECT id, distance, color FROM ({SEARCH_HISTORY_SQL}) WHERE iteration = 4"
+SEARCH_HISTORY_RESUME_SQL = f"SELECT * FROM ({SEARCH_HISTORY_SQL}) WHERE iteration > 2"
 BFS_SEARCH_JOB_SQL = (
     f"SELECT id, distance, color FROM ({_rounds_sql(_HOP_EDGES_SQL, _HOP_STATES_SQL, 4)}) WHERE iteration = 4"
 )
 SHORTEST_PATHS_TO_CONVERGENCE_SQL = _converged_sql(_WEIGHTED_EDGES_SQL, _WEIGHTED_STATES_SQL)
 BFS_TO_CONVERGENCE_SQL = _converged_sql(_HOP_EDGES_SQL, _HOP_STATES_SQL)
+LINK_SEARCH_FROM_PAGES_SQL = _converged_sql(
+    f"SELECT src, dst, 1::BIGINT AS weight FROM ({_DISTINCT_LINKS_SQL})",
+    "SELECT id, 0::BIGINT AS distance, CASE WHEN id IN ('hub-00', 'hub-01') THEN 'GRAY' ELSE 'WHITE' END AS color "
+    f"FROM (SELECT src AS id FROM ({LINKS_SQL}) UNION SELECT dst FROM ({LINKS_SQL}))",
+)
 HOP_DISTANCE_HISTOGRAM_SQL = f"SELECT distance, count(*)::BIGINT AS nodes FROM ({BFS_TO_CONVERGENCE_SQL}) GROUP BY distance"
 NEAREST_SOURCE_SQL = (
     f"WITH RECURSIVE {_graph_ctes(_WEIGHTED_EDGES_SQL, _WEIGHTED_STATES_SQL)}, "

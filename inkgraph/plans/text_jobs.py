@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkgraph.operators import cooccurrence, counts, index, tokens
+from inkgraph.operators import cooccurrence, counts, index, spelling, tokens
 from inkgraph.operators import phrases as position_index
 from inkgraph.session import cut_lineage, scratch_path, table
 from inkgraph.sources import sinks
@@ -171,6 +171,19 @@ WORD_COUNT_SQL = (
 )
 
 
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word, the most frequent of the more frequent words one typing error away."""
+    return spelling.spelling_suggestions(word_count(spark, tables_dir))
+
+
+SPELLING_SUGGESTIONS_SQL = (
+    f"WITH c AS ({WORD_COUNT_SQL}), p AS (SELECT *, unnest(range(0, length(word) + 1)) AS p FROM c), g AS (SELECT *, unnest([0, 1]) AS gap FROM p), "
+    "k AS (SELECT word, count, p, left(word, p) AS a, substring(word, p + gap + 1) AS b FROM g WHERE p + gap <= length(word)), "
+    "s AS (SELECT DISTINCT x.word, x.count, y.word AS suggestion, y.count AS suggestion_count FROM k x JOIN k y USING (p, a, b) WHERE y.count > x.count) "
+    "SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY word ORDER BY suggestion_count DESC, suggestion) = 1"
+)
+
+
 def word_count_space(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, count)`` over single-space tokens."""
     return counts.word_count(load_lines(spark, tables_dir), "space")
