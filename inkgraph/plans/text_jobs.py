@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkgraph.operators import cooccurrence, counts, index, spelling, tokens
+from inkgraph.operators import cooccurrence, counts, index, passages, spelling, tokens
 from inkgraph.operators import phrases as position_index
 from inkgraph.session import cut_lineage, scratch_path, table
 from inkgraph.sources import sinks
@@ -261,6 +261,24 @@ PHRASE_SEARCH_SQL = (
 )
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest word sequences that occur more than once."""
+    return passages.repeated_passages(load_lines(spark, tables_dir))
+
+
+# Repeated sequences grow by one word at a time; those inside a longer one are left out.
+REPEATED_PASSAGES_SQL = (
+    f"WITH RECURSIVE t AS MATERIALIZED (SELECT path, row_number() OVER () AS id, {_WS_TOKENS_SQL} AS t FROM ({LINES_SQL})), "
+    "b AS (SELECT id, path, unnest(range(1, len(t))) AS i, t FROM t), "
+    "g AS (SELECT id, path, i, p FROM (SELECT id, path, i, t[i:i + 1] AS p FROM b) QUALIFY count(*) OVER (PARTITION BY p) > 1 UNION ALL "
+    "SELECT id, path, i, p FROM (SELECT g.id, g.path, i, t[i:i + len(p)] AS p FROM g JOIN t ON t.id = g.id WHERE i + len(p) <= len(t)) "
+    "QUALIFY count(*) OVER (PARTITION BY p) > 1), "
+    "r AS (SELECT p, count(*) AS n, count(DISTINCT path) AS files FROM g GROUP BY p) "
+    "SELECT array_to_string(p, ' ') AS passage, len(p)::INTEGER AS words, n AS occurrences, files FROM r "
+    "ANTI JOIN (SELECT p[1:len(p) - 1] AS p FROM r UNION SELECT p[2:] FROM r) USING (p)"
+)
+
+
 def space_word_count_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Single-space word counts written as ``(word,count)`` tuples."""
     out = _out(spark, output_dir, "space_word_count_report")
