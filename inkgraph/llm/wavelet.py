@@ -2,8 +2,10 @@
 
 Level ``k`` stores bit ``k`` (most significant first) of every id, after the
 ids were stably split by all earlier bits, zeros first. The planes take as many
-bits as the ids themselves; beside them lies one running count per 512 bits. Access, counting and
-occurrence lookup each cost one rank or select per level.
+bits as the ids themselves; beside them lies one running count per 512 bits,
+a sixteenth of their size. Access, counting and occurrence lookup each cost one
+rank or select per level, for any number of positions at once. Decoding all ids
+needs the planes alone.
 """
 
 from __future__ import annotations
@@ -11,101 +13,99 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK = 512
-_ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 
 
-def _running(plane: np.ndarray) -> np.ndarray:
-    """Ones before each block of ``BLOCK`` bits."""
-    ones = _ONES[plane]
-    per_block = np.add.reduceat(ones, np.arange(0, len(ones), BLOCK // 8), dtype=np.int64) if len(ones) else np.zeros(0, np.int64)
-    return np.concatenate([[0], np.cumsum(per_block)])
-
-
-def build(ids: np.ndarray, n_bits: int) -> bytes:
-    """The packed planes of ``ids``, one after the other."""
+def build(ids: np.ndarray, n_bits: int) -> tuple[bytes, bytes]:
+    """The packed planes of ``ids``, one after the other, and the ones before each block of every plane."""
     ids = ids.astype(np.uint16 if n_bits <= 16 else np.uint32)
-    planes = []
-    for bit in range(n_bits - 1, -1, -1):
-        ones = (ids >> ids.dtype.type(bit)) & ids.dtype.type(1) != 0
-        planes.append(np.packbits(ones).tobytes())
+    blocks = -(-len(ids) // BLOCK)
+    planes = np.zeros((n_bits, blocks * BLOCK // 8), np.uint8)
+    before = np.zeros((n_bits, blocks + 1), np.uint32)
+    for level in range(n_bits):
+        ones = (ids >> ids.dtype.type(n_bits - 1 - level)) & ids.dtype.type(1) != 0
+        packed = np.packbits(ones)
+        planes[level, : len(packed)] = packed
+        np.cumsum(np.bitwise_count(planes[level].view(np.uint64)).reshape(blocks, BLOCK // 64).sum(axis=1), out=before[level, 1:])
         ids = np.concatenate([ids[~ones], ids[ones]])
-    return b"".join(planes)
+    return planes.tobytes(), before.tobytes()
 
 
 class WaveletMatrix:
-    """Read access to the planes of ``n`` ids of ``n_bits`` bits."""
+    """Read access to ``n`` ids of ``n_bits`` bits; without ``before`` they can only be decoded."""
 
-    def __init__(self, planes: bytes, n: int, n_bits: int):
+    def __init__(self, planes: bytes, before: bytes | None, n: int, n_bits: int):
         self.n, self.n_bits = n, n_bits
-        size = -(-n // 8)
-        self.planes = np.frombuffer(planes, np.uint8).reshape(n_bits, size) if n else np.zeros((n_bits, 0), np.uint8)
-        self._directory: list[np.ndarray] | None = None
-
-    @property
-    def directory(self) -> list[np.ndarray]:
-        if self._directory is None:
-            self._directory = [_running(p) for p in self.planes]
-        return self._directory
-
-    def _ones(self, level: int, end: int) -> int:
-        """Ones among the first ``end`` bits of a level."""
-        block, byte = end // BLOCK, end // 8
-        found = int(self.directory[level][block]) + int(_ONES[self.planes[level, block * BLOCK // 8 : byte]].sum())
-        return found + (int(_ONES[self.planes[level, byte] >> (8 - end % 8)]) if end % 8 else 0)
-
-    def _zeros(self, level: int) -> int:
-        return self.n - self._ones(level, self.n)
-
-    def access(self, i: int) -> int:
-        """The id at position ``i``."""
-        if not 0 <= i < self.n:
-            raise IndexError(i)
-        value = 0
-        for level in range(self.n_bits):
-            bit = int(self.planes[level, i // 8]) >> (7 - i % 8) & 1
-            ones = self._ones(level, i)
-            i = self._zeros(level) + ones if bit else i - ones
-            value = value << 1 | bit
-        return value
+        self.planes = np.frombuffer(planes, np.uint8).reshape(n_bits, -(-n // BLOCK) * BLOCK // 8)
+        self.words = self.planes.view(">u8")
+        if before is not None:
+            self.before = np.frombuffer(before, np.uint32).reshape(n_bits, -1).astype(np.int64)
+            self.zeros = n - self.before[:, -1]
+
+    def _ones(self, level: int, ends: np.ndarray) -> np.ndarray:
+        """Ones among the first ``end`` bits of a level, for each of ``ends``."""
+        words, at = self.words[level], ends // 64
+        found = self.before[level, ends // BLOCK]
+        for back in range(1, BLOCK // 64):  # whole words since the block began
+            found = found + np.where(at % (BLOCK // 64) >= back, np.bitwise_count(words[at - back]), 0)
+        last = words[np.minimum(at, len(words) - 1)].astype(np.uint64)
+        return found + np.bitwise_count(last >> np.uint64(1) >> (63 - ends % 64).astype(np.uint64))
+
+    def access(self, positions: np.ndarray) -> np.ndarray:
+        """The ids at ``positions``."""
+        at = np.asarray(positions, np.int64)
+        if len(at) and not 0 <= at.min() <= at.max() < self.n:
+            raise IndexError(f"positions from {at.min()} to {at.max()} among {self.n} ids")
+        values = np.zeros(len(at), np.uint32)
+        for level in range(self.n_bits if len(at) else 0):
+            ones = self._ones(level, at)
+            bit = self._ones(level, at + 1) > ones
+            at = np.where(bit, self.zeros[level] + ones, at - ones)
+            values = values << np.uint32(1) | bit
+        return values
 
     def _range(self, value: int, end: int) -> tuple[int, int]:
         """Where the occurrences of ``value`` before ``end`` lie below the last level."""
-        lo = 0
-        if value >> self.n_bits:
+        bounds = np.array([0, end], np.int64)
+        if value >> self.n_bits or not self.n:
             return 0, 0
         for level in range(self.n_bits):
-            a, b = self._ones(level, lo), self._ones(level, end)
-            if value >> (self.n_bits - 1 - level) & 1:
-                zeros = self._zeros(level)
-                lo, end = zeros + a, zeros + b
-            else:
-                lo, end = lo - a, end - b
-        return lo, end
+            ones = self._ones(level, bounds)
+            bounds = self.zeros[level] + ones if value >> (self.n_bits - 1 - level) & 1 else bounds - ones
+        return int(bounds[0]), int(bounds[1])
 
     def rank(self, value: int, end: int | None = None) -> int:
         """How often ``value`` occurs before position ``end`` (default: anywhere)."""
         lo, hi = self._range(value, self.n if end is None else end)
         return hi - lo
 
+    def occurrences(self, value: int) -> np.ndarray:
+        """All positions of ``value``, ascending."""
+        at = np.arange(*self._range(value, self.n))
+        for level in range(self.n_bits - 1 if len(at) else -1, -1, -1):
+            one = value >> (self.n_bits - 1 - level) & 1
+            at = self._select(level, one, at - self.zeros[level] if one else at)
+        return at
+
     def select(self, value: int, k: int) -> int:
         """Position of occurrence ``k`` (from 0) of ``value``."""
         lo, hi = self._range(value, self.n)
         if not 0 <= k < hi - lo:
             raise IndexError(k)
-        at = lo + k
+        at = np.array([lo + k])
         for level in range(self.n_bits - 1, -1, -1):
             one = value >> (self.n_bits - 1 - level) & 1
-            at = self._select_bit(level, one, at - self._zeros(level) if one else at)
-        return at
-
-    def _select_bit(self, level: int, bit: int, k: int) -> int:
-        """Position of the ``k``-th bit of the given kind in a level."""
-        before = self.directory[level]
-        if not bit:
-            before = np.arange(len(before)) * BLOCK - before
-        block = int(np.searchsorted(before, k, side="right")) - 1
-        bits = np.unpackbits(self.planes[level, block * BLOCK // 8 : (block + 1) * BLOCK // 8])
-        return block * BLOCK + int(np.flatnonzero(bits == bit)[k - int(before[block])])
+            at = self._select(level, one, at - self.zeros[level] if one else at)
+        return int(at[0])
+
+    def _select(self, level: int, bit: int, ks: np.ndarray) -> np.ndarray:
+        """Positions of the ``ks``-th bits of the given kind in a level; only their blocks are unpacked."""
+        before = self.before[level] if bit else np.arange(len(self.before[level])) * BLOCK - self.before[level]
+        blocks, place = np.unique(np.searchsorted(before, ks, side="right") - 1, return_inverse=True)
+        bits = np.unpackbits(self.planes[level].reshape(-1, BLOCK // 8)[blocks], axis=1) == bit
+        row, column = np.nonzero(bits)
+        firsts = np.searchsorted(row, np.arange(len(blocks)))
+        found = firsts[place] + ks - before[blocks[place]]
+        return blocks[row[found]] * BLOCK + column[found]
 
     def decode(self) -> np.ndarray:
         """All ids in order, by undoing the splits from the last level up."""

@@ -76,12 +76,25 @@ def test_packing_is_gapless_and_complete(spark):
 
 def test_wavelet_access_rank_select():
     ids = np.random.default_rng(1).integers(0, 40, 1500).astype(np.uint32)
-    w = wavelet.WaveletMatrix(wavelet.build(ids, 6), len(ids), 6)
+    w = wavelet.WaveletMatrix(*wavelet.build(ids, 6), len(ids), 6)
     assert (w.decode() == ids).all()
     for i in range(0, 1500, 31):
         before = int((ids[:i] == ids[i]).sum())
-        assert w.access(i) == ids[i] and w.rank(int(ids[i]), i) == before and w.select(int(ids[i]), before) == i
-    assert w.rank(63) == 0 and wavelet.WaveletMatrix(b"", 0, 6).decode().size == 0
+        assert w.rank(int(ids[i]), i) == before and w.select(int(ids[i]), before) == i
+    assert (w.access(np.arange(1500)) == ids).all() and w.rank(63) == 0
+    assert all((w.occurrences(v) == np.flatnonzero(ids == v)).all() for v in (0, 7, 39, 63, 64))
+
+
+@pytest.mark.parametrize("n", [0, 1, 64, 511, 512, 513, 1024])
+def test_wavelet_at_the_edges_of_blocks(n):
+    ids = np.random.default_rng(n).integers(0, 9, n).astype(np.uint32)
+    w = wavelet.WaveletMatrix(*wavelet.build(ids, 17), n, 17)
+    assert (w.decode() == ids).all() and (w.access(np.arange(n)) == ids).all()
+    for v in range(10):
+        found = np.flatnonzero(ids == v)
+        assert (w.occurrences(v) == found).all() and w.rank(v) == len(found) and w.rank(v, n // 2) == (found < n // 2).sum()
+    with pytest.raises(IndexError):
+        w.access(np.array([n]))
 
 
 def test_token_store_round_trip(spark, scratch):
@@ -94,6 +107,21 @@ def test_token_store_round_trip(spark, scratch):
     assert all(np.frombuffer(r.ids, np.uint32).tolist() == whole[r.doc_id] for r in rows)
     assert token_store.count_token(spark, f"{scratch}/store", 1) == sum(x.count(1) for x in (whole[r.doc_id] for r in rows))
 
+    everything = [i for r in rows for i in whole[r.doc_id]]
+    asked = spark.createDataFrame([(p,) for p in [None, -1, *range(0, len(everything) + 3, 2), 4, 4]], "position long")
+    read = token_store.tokens_at(spark, f"{scratch}/store", asked).collect()
+    assert sorted((r.position, r.token_id) for r in read) == [(p, everything[p]) for p in range(0, len(everything), 2)]
+    for token in (1, Counter(everything).most_common(2)[1][0], 40_000):
+        places = sorted(tuple(r) for r in token_store.find_token(spark, f"{scratch}/store", token).collect())
+        assert places == [(r.doc_id, at) for r in sorted(rows) for at, i in enumerate(whole[r.doc_id]) if i == token]
+
+
+def test_empty_token_store(spark, scratch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_store.write_token_shards(documents(spark, []), f"{scratch}/store", path, 1)
+    assert token_store.read_token_shards(spark, f"{scratch}/store").isEmpty() and token_store.find_token(spark, f"{scratch}/store", 1).isEmpty()
+    assert token_store.tokens_at(spark, f"{scratch}/store", spark.range(3).toDF("position")).isEmpty()
+
 
 def test_secrets_by_ownership(spark):
     # All credentials are made up for this test.
