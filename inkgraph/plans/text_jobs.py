@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkgraph.operators import cooccurrence, counts, index, passages, spelling, tokens
+from inkgraph.operators import cooccurrence, counts, index, passages, similar, spelling, tokens
 from inkgraph.operators import phrases as position_index
 from inkgraph.session import cut_lineage, scratch_path, table
 from inkgraph.sources import sinks
@@ -530,6 +530,20 @@ TFIDF_SCORES_SQL = (
 )
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten documents per document that are most like it by their weighted words, as further reading."""
+    return similar.similar_documents(cut_lineage(tfidf_scores(spark, tables_dir)))
+
+
+SIMILAR_DOCUMENTS_SQL = (
+    f"WITH t AS ({TFIDF_SCORES_SQL}), l AS (SELECT doc, sqrt(sum(tfidf * tfidf)) AS length FROM t GROUP BY doc), "
+    "w AS (SELECT word, doc, tfidf / length AS w FROM t JOIN l USING (doc) WHERE tfidf > 0), "
+    's AS (SELECT a.doc, b.doc AS "similar", least(sum(a.w * b.w), 1) AS similarity FROM w a JOIN w b ON a.word = b.word AND a.doc <> b.doc GROUP BY ALL), '
+    'r AS (SELECT doc, row_number() OVER (PARTITION BY doc ORDER BY round(similarity, 9) DESC, "similar") AS rank, "similar", similarity FROM s) '
+    'SELECT doc, rank::INTEGER AS rank, "similar", similarity FROM r WHERE rank <= 10'
+)
+
+
 def conjunctive_index_lookup(spark: SparkSession, tables_dir: str, query: Sequence[str] = ("upon", "said")) -> DataFrame:
     """Documents containing every query word, with the words' total occurrences."""
     return index.conjunctive_lookup(load_lines(spark, tables_dir), query)
