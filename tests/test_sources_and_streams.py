@@ -71,3 +71,23 @@ def test_streams_go_on_after_new_files_arrive(spark, scratch):
     spark.createDataFrame([line("/c/a.txt", 0, "x y"), line("/c/b.txt", 2, "x z")], line_stream.TEXT_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
     got = {r.word: [tuple(p) for p in r.postings] for r in line_stream.inverted_index_stream(spark, source, out).collect()}
     assert got == {"x": [("a.txt", 1), ("b.txt", 2)], "y": [("a.txt", 1)], "z": [("b.txt", 1)]}
+
+
+def _backlog(spark, scratch):
+    """Six small files of one line each, and the number of batches that a job took for them."""
+    source = os.path.join(scratch, "in")
+    for i in range(6):
+        row = (f"/c/{i % 2}.txt", i, f"x w{i}", _ts(9), _ts(9, 5))
+        spark.createDataFrame([row], line_stream.TEXT_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    return source, lambda out: len([f for f in os.listdir(os.path.join(out, "_checkpoint", "commits")) if f.isdigit()])
+
+
+def test_index_reads_a_backlog_in_few_batches_and_adds_up_many(spark, scratch, monkeypatch):
+    source, batches = _backlog(spark, scratch)
+    expected = {"x": [("0.txt", 3), ("1.txt", 3)]} | {f"w{i}": [(f"{i % 2}.txt", 1)] for i in range(6)}
+    for size, most in ((line_stream.BATCH_SIZE, 1), (1, 6)):
+        monkeypatch.setattr(line_stream, "BATCH_SIZE", size)
+        out = os.path.join(scratch, f"out{size}")
+        got = {r.word: [tuple(p) for p in r.postings] for r in line_stream.inverted_index_stream(spark, source, out).collect()}
+        assert got == expected
+        assert batches(out) == most
