@@ -91,3 +91,11 @@ def test_index_reads_a_backlog_in_few_batches_and_adds_up_many(spark, scratch, m
         got = {r.word: [tuple(p) for p in r.postings] for r in line_stream.inverted_index_stream(spark, source, out).collect()}
         assert got == expected
         assert batches(out) == most
+
+
+def test_windowed_counts_read_a_backlog_in_few_batches(spark, scratch):
+    source, batches = _backlog(spark, scratch)
+    out = os.path.join(scratch, "out")
+    got = {(r.word, r["count"]) for r in line_stream.windowed_word_count_stream(spark, source, out).collect()}
+    assert got == {("x", 6)} | {(f"w{i}", 1) for i in range(6)}
+    assert batches(out) == 1
