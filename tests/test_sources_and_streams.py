@@ -99,3 +99,11 @@ def test_windowed_counts_read_a_backlog_in_few_batches(spark, scratch):
     got = {(r.word, r["count"]) for r in line_stream.windowed_word_count_stream(spark, source, out).collect()}
     assert got == {("x", 6)} | {(f"w{i}", 1) for i in range(6)}
     assert batches(out) == 1
+
+
+def test_word_counts_read_a_backlog_in_few_batches(spark, scratch):
+    source, batches = _backlog(spark, scratch)
+    out = os.path.join(scratch, "out")
+    got = {(r.word, r["count"]) for r in line_stream.word_count_stream(spark, source, out).collect()}
+    assert got == {("x", 6)} | {(f"w{i}", 1) for i in range(6)}
+    assert batches(out) == 1
