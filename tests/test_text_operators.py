@@ -143,3 +143,12 @@ def test_approximate_distinct_counts(spark):
     lines = lines_df(spark, [f"w{i} w{i + 1}" for i in range(3000)])
     assert abs(sketches.approx_distinct_tokens(lines).first()[0] - 3001) < 0.05 * 3001
     assert abs(sketches.approx_distinct_bigrams(lines).first()[0] - 3000) < 0.05 * 3000
+
+
+def test_neighbour_pairs_are_made_once(spark):
+    lines = lines_df(spark, ["a b a c", "a b", ""])
+    for result in (cooccurrence.pair_pmi, cooccurrence.relative_frequency, cooccurrence.pairs_with_marginals, cooccurrence.top_neighbors):
+        found = result(lines)
+        # The result reads stored counts; no part of it makes pairs from the lines again.
+        assert "inline(" not in found._jdf.queryExecution().analyzed().toString()
+        assert found.count() > 0
