@@ -66,6 +66,15 @@ def test_neighbor_pairs_against_brute_force(spark):
     assert got == expected
 
 
+def test_two_tokens_are_paired_once_for_counting(spark):
+    lines = lines_df(spark, ["one two three four", "-- b --", "a"])
+    twice = tokens.neighbor_pairs(lines).count()
+    once = sorted((r.word, r.neighbor) for r in tokens.neighbor_pairs(lines, once=True).collect())
+    assert twice == 12 and once == [("", ""), ("", "b"), ("b", ""), ("one", "three"), ("one", "two"), ("three", "four"), ("two", "four"), ("two", "three")]
+    got = {(r.word, r.neighbor): r["count"] for r in cooccurrence.cooccurrence_counts(lines.where("line like '%-%'")).collect()}
+    assert got == {("b", ""): 2}
+
+
 def test_bigrams_law(spark):
     texts = ["a b c", "x", "", "p  q", "long " * 50]
     lines = lines_df(spark, texts)
