@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from conftest import lines_df
 from inkgraph.operators import cooccurrence, counts, index, sketches, tokens
+from inkgraph.sources.text import corpus_lines
 
 FOUR_LINES = ["a b, a c", "x -- y", "solo", " lead"]
 
@@ -154,6 +155,14 @@ def test_approximate_distinct_counts(spark):
     assert abs(sketches.approx_distinct_bigrams(lines).first()[0] - 3000) < 0.05 * 3000
 
 
+def test_terms_of_a_line_are_counted_where_the_line_lies(spark):
+    rows = [("/c/d", 0, "a b a"), ("/c/d", 0, "a b a"), ("/c/d", 6, "b")]
+    lines = corpus_lines(spark.createDataFrame(rows, "path string, byte_offset long, line string"))
+    found = index.line_term_counts(lines)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.byte_offset, r.word, r["count"]) for r in found.collect()) == [(0, "a", 2), (0, "b", 1), (6, "b", 1)]
+
+
 def test_neighbour_pairs_are_made_once(spark):
     lines = lines_df(spark, ["a b a c", "a b", ""])
     for result in (cooccurrence.pair_pmi, cooccurrence.relative_frequency, cooccurrence.pairs_with_marginals, cooccurrence.top_neighbors):
